@@ -151,3 +151,56 @@ def isolated_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out- and in-degree of every node."""
     return bc.node_degrees(*_graph(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the path-only reports, over the tables as views.
+_LAYOUT_SQL = r"""
+  SELECT path,
+         regexp_extract(path, '^(.*?)/((?:node_|rel_)[^/]*)/(.+)$', 1) AS root,
+         regexp_extract(path, '^(.*?)/((?:node_|rel_)[^/]*)/(.+)$', 2) AS dataset,
+         regexp_extract(path, '^(.*?)/((?:node_|rel_)[^/]*)/(.+)$', 3) AS rest
+  FROM bundle_files WHERE regexp_matches(path, '^(.*?)/((?:node_|rel_)[^/]*)/(.+)$')
+"""
+
+IMPORT_MANIFEST_SQL = f"""
+WITH l AS ({_LAYOUT_SQL}),
+d AS (
+  SELECT root, dataset,
+         sum(CASE WHEN regexp_matches(rest, '^headers/[^/]*\\.csv$') THEN 1 ELSE 0 END) AS h,
+         max(CASE WHEN regexp_matches(rest, '^headers/[^/]*\\.csv$') THEN path END) AS hp,
+         list_sort(list(path) FILTER (WHERE NOT contains(rest, '/') AND suffix(rest, '.csv')))
+           AS data_files
+  FROM l GROUP BY root, dataset)
+SELECT root, dataset, CASE WHEN starts_with(dataset, 'node_') THEN 'node' ELSE 'rel' END AS kind,
+       regexp_replace(dataset, '^(node_|rel_)', '') AS name,
+       CASE WHEN h = 1 THEN hp END AS header_path, coalesce(data_files, []) AS data_files,
+       CASE WHEN h = 0 THEN 'missing header' WHEN h > 1 THEN 'too many headers' ELSE 'ok' END
+         AS status
+FROM d
+"""
+
+BUNDLE_ERRORS_SQL = f"""
+WITH l AS ({_LAYOUT_SQL}),
+d AS (
+  SELECT root, dataset, max(starts_with(dataset, 'node_')) AS is_node,
+         sum(CASE WHEN regexp_matches(rest, '^headers/[^/]*\\.csv$') THEN 1 ELSE 0 END) AS h
+  FROM l GROUP BY root, dataset)
+SELECT root, dataset, CAST(NULL AS VARCHAR) AS path,
+       CASE WHEN h = 0 THEN 'missing header' ELSE 'too many headers' END AS problem
+FROM d WHERE h <> 1
+UNION ALL
+SELECT root, NULL, NULL, 'no node datasets' FROM d GROUP BY root HAVING NOT bool_or(is_node)
+UNION ALL
+SELECT root, dataset, path, 'skipped file' FROM l
+WHERE NOT contains(rest, '/') AND NOT suffix(rest, '.csv')
+  AND NOT starts_with(rest, '_') AND NOT starts_with(rest, '.')
+"""
+
+STALE_DATASETS_SQL = f"""
+WITH l AS ({_LAYOUT_SQL}),
+g AS (
+  SELECT CASE WHEN kind = 'node' THEN 'node_' || label
+              ELSE 'rel_' || source_label || '_' || rel_type || '_' || target_label END AS dataset
+  FROM graph_specs WHERE graph_name = 'incident_graph')
+SELECT DISTINCT root, dataset FROM l WHERE dataset NOT IN (SELECT dataset FROM g)
+"""

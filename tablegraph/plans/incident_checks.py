@@ -102,3 +102,107 @@ def late_feed_rows(spark: SparkSession, tables_dir: str, delay: str = "1 day",
      .parquet(out_dir))
     late = spark.read.schema(FEED_SCHEMA).parquet(f"{out_dir}/arrival=late")
     return late.select("unique_key", "updated_on", "ingested_at")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+HEAVY_HITTER_BLOCKS_SQL = """
+SELECT block, count(*) / (SELECT count(*) FROM incidents) AS share
+FROM incidents WHERE block IS NOT NULL GROUP BY block
+HAVING count(*) / (SELECT count(*) FROM incidents) >= 0.01
+"""
+
+SURROGATE_KEY_COLLISIONS_SQL = """
+SELECT location_id, count(*) AS variants FROM (
+  SELECT DISTINCT sha256(concat_ws(',', block,
+           CASE WHEN isnan(latitude) THEN 'NaN' ELSE CAST(latitude AS VARCHAR) END,
+           CASE WHEN isnan(longitude) THEN 'NaN' ELSE CAST(longitude AS VARCHAR) END))
+           AS location_id, block, latitude, longitude
+  FROM incidents)
+GROUP BY location_id HAVING count(*) > 1
+"""
+
+LOCATION_PROPERTY_CONFLICTS_SQL = """
+WITH t AS (
+  SELECT sha256(concat_ws(',', block,
+           CASE WHEN isnan(latitude) THEN 'NaN' ELSE CAST(latitude AS VARCHAR) END,
+           CASE WHEN isnan(longitude) THEN 'NaN' ELSE CAST(longitude AS VARCHAR) END))
+           AS location_id, beat, district, ward
+  FROM incidents),
+v AS (
+  SELECT location_id, 'beat' AS property, CAST(beat AS VARCHAR) AS value FROM t
+  UNION ALL SELECT location_id, 'district', CAST(district AS VARCHAR) FROM t
+  UNION ALL SELECT location_id, 'ward', CAST(ward AS VARCHAR) FROM t)
+SELECT location_id, property, count(DISTINCT coalesce(value, '<null>')) AS values,
+       count(*) AS rows
+FROM v GROUP BY location_id, property
+HAVING count(DISTINCT coalesce(value, '<null>')) > 1
+"""
+
+BLANK_KEY_VARIANTS_SQL = """
+SELECT 'primary_type' AS column, regexp_replace(primary_type, '^\\s+|\\s+$', '', 'g') AS trimmed,
+       count(DISTINCT primary_type) AS variants, count(*) AS rows
+FROM incidents WHERE primary_type IS NOT NULL GROUP BY 2
+HAVING count(DISTINCT primary_type) >= 2
+UNION ALL
+SELECT 'block', regexp_replace(block, '^\\s+|\\s+$', '', 'g'), count(DISTINCT block), count(*)
+FROM incidents WHERE block IS NOT NULL GROUP BY 2
+HAVING count(DISTINCT block) >= 2
+"""
+
+CASE_NUMBER_CONFLICTS_SQL = """
+SELECT case_number, count(DISTINCT unique_key) AS keys, count(*) AS rows
+FROM incidents WHERE case_number IS NOT NULL GROUP BY case_number
+HAVING count(DISTINCT unique_key) >= 2
+"""
+
+LATEST_INCIDENT_VERSIONS_SQL = """
+SELECT DISTINCT ON (unique_key) * FROM incidents WHERE unique_key IS NOT NULL
+ORDER BY unique_key, updated_on DESC
+"""
+
+REPEATED_INCIDENT_ROWS_SQL = """
+SELECT unique_key, updated_on, count(*) AS copies FROM incidents
+GROUP BY unique_key, updated_on HAVING count(*) > 1
+"""
+
+# The feed merged into the extract: newest updated_on, feed before extract
+# on ties, then latest arrival.
+INCIDENT_FEED_UPSERT_SQL = """
+SELECT * EXCLUDE (src, arrived) FROM (
+  SELECT DISTINCT ON (unique_key) * FROM (
+    SELECT *, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS arrived FROM incidents
+    WHERE unique_key IS NOT NULL
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (ingested_at), 1 AS src, ingested_at AS arrived FROM incident_feed
+    WHERE unique_key IS NOT NULL)
+  ORDER BY unique_key, updated_on DESC, src DESC, arrived DESC NULLS LAST)
+"""
+
+CHANGED_CASE_NODES_SQL = f"""
+WITH b AS ({LATEST_INCIDENT_VERSIONS_SQL}), a AS ({INCIDENT_FEED_UPSERT_SQL})
+SELECT a.unique_key, a.case_number, a.date, a.description, a.year,
+       CASE WHEN b.unique_key IS NULL THEN 'new' ELSE 'updated' END AS change
+FROM a LEFT JOIN b ON a.unique_key = b.unique_key
+WHERE b.unique_key IS NULL
+   OR a.case_number IS DISTINCT FROM b.case_number OR a.date IS DISTINCT FROM b.date
+   OR a.description IS DISTINCT FROM b.description OR a.year IS DISTINCT FROM b.year
+"""
+
+TYPE_EDGE_CHANGES_SQL = f"""
+WITH b AS ({LATEST_INCIDENT_VERSIONS_SQL}), a AS ({INCIDENT_FEED_UPSERT_SQL})
+SELECT a.unique_key, b.primary_type AS old_type, a.primary_type AS new_type
+FROM a LEFT JOIN b ON a.unique_key = b.unique_key
+WHERE a.primary_type IS DISTINCT FROM b.primary_type
+"""
+
+LATE_FEED_ROWS_SQL = """
+WITH arrivals AS (
+  SELECT ingested_at, max(updated_on) AS mx FROM incident_feed GROUP BY ingested_at),
+marks AS (
+  SELECT ingested_at, max(mx) OVER (ORDER BY ingested_at
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 DAY AS watermark
+  FROM arrivals)
+SELECT f.unique_key, f.updated_on, f.ingested_at
+FROM incident_feed f JOIN marks m USING (ingested_at)
+WHERE f.updated_on < m.watermark
+"""

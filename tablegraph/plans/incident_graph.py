@@ -190,3 +190,98 @@ def incident_roundtrip(spark: SparkSession, tables_dir: str, root: str | None =
     write_nodes(node_table(incidents(spark, tables_dir), LOCATION), LOCATION, root)
     return read_back(spark, root, LOCATION.dataset, LOCATION_TYPES)
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+# LOCATION_ID_SQL is the location key: SHA-256 of the non-null block and
+# coordinates joined by ',', with NaN written as 'NaN'.
+LOCATION_ID_SQL = ("sha256(concat_ws(',', block, "
+                   "CASE WHEN isnan(latitude) THEN 'NaN' ELSE CAST(latitude AS VARCHAR) END, "
+                   "CASE WHEN isnan(longitude) THEN 'NaN' ELSE CAST(longitude AS VARCHAR) END))")
+
+SCAN_INCIDENTS_SQL = "SELECT * FROM incidents"
+
+YEAR_SLICE_REFERENCE_SQL = """
+SELECT unique_key, case_number, date, primary_type, block, latitude, longitude
+FROM incidents WHERE year BETWEEN 2019 AND 2021
+"""
+
+LOCATION_HASH_KEY_SQL = f"""
+SELECT unique_key, block, latitude, longitude, {LOCATION_ID_SQL} AS location_id FROM incidents
+"""
+
+CASE_NODES_PROJECTED_SQL = "SELECT unique_key, case_number, date, description, year FROM incidents"
+
+CASE_LOCATION_EDGES_SQL = f"SELECT unique_key, {LOCATION_ID_SQL} AS location_id FROM incidents"
+
+CASE_NODES_KEYED_SQL = """
+SELECT unique_key, case_number, date, description, year FROM incidents
+WHERE unique_key IS NOT NULL
+"""
+
+CASE_TYPE_EDGES_SQL = """
+SELECT unique_key, primary_type FROM incidents
+WHERE unique_key IS NOT NULL AND primary_type IS NOT NULL
+"""
+
+CASE_TYPE_NODES_SQL = "SELECT DISTINCT primary_type FROM incidents WHERE primary_type IS NOT NULL"
+
+# Node deduplication keeps, per key, the row least in its properties
+# (column order, nulls first), as the jobs do.
+CASE_NODES_DEDUP_SQL = """
+SELECT DISTINCT ON (unique_key) unique_key, case_number, date, description, year
+FROM incidents WHERE unique_key IS NOT NULL
+ORDER BY unique_key, case_number NULLS FIRST, date NULLS FIRST, description NULLS FIRST,
+         year NULLS FIRST
+"""
+
+LOCATION_NODES_SQL = f"""
+SELECT DISTINCT ON (location_id) location_id, block, latitude, longitude, beat, district, ward
+FROM (SELECT {LOCATION_ID_SQL} AS location_id, * FROM incidents)
+ORDER BY location_id, block NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST,
+         beat NULLS FIRST, district NULLS FIRST, ward NULLS FIRST
+"""
+
+DECOMPOSE_INCIDENTS_SQL = f"""
+SELECT DISTINCT 'node_Case' AS dataset, CAST(unique_key AS VARCHAR) AS id,
+       CAST(NULL AS VARCHAR) AS other_id
+FROM incidents WHERE unique_key IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'node_Location', {LOCATION_ID_SQL}, NULL FROM incidents
+UNION ALL
+SELECT DISTINCT 'node_CaseType', primary_type, NULL FROM incidents WHERE primary_type IS NOT NULL
+UNION ALL
+SELECT 'rel_Case_AT_Location', CAST(unique_key AS VARCHAR), {LOCATION_ID_SQL}
+FROM incidents WHERE unique_key IS NOT NULL
+UNION ALL
+SELECT 'rel_Case_TYPE_CaseType', CAST(unique_key AS VARCHAR), primary_type
+FROM incidents WHERE unique_key IS NOT NULL AND primary_type IS NOT NULL
+"""
+
+INCIDENT_GRAPH_COUNTS_SQL = f"""
+SELECT 'node_Case' AS dataset,
+       'unique_key:ID(Case),case_number:String,date:string,description:String,year:Long' AS header,
+       count(DISTINCT unique_key) AS rows FROM incidents
+UNION ALL
+SELECT 'node_Location',
+       'location_id:ID(Location),block:String,latitude:Double,longitude:Double,beat:Long,'
+       || 'district:Long,ward:Long',
+       count(DISTINCT {LOCATION_ID_SQL}) FROM incidents
+UNION ALL
+SELECT 'node_CaseType', 'primary_type:ID(CaseType)', count(DISTINCT primary_type) FROM incidents
+UNION ALL
+SELECT 'rel_Case_AT_Location', ':START_ID(Case),:END_ID(Location)', count(unique_key)
+FROM incidents
+UNION ALL
+SELECT 'rel_Case_TYPE_CaseType', ':START_ID(Case),:END_ID(CaseType)', count(*)
+FROM incidents WHERE unique_key IS NOT NULL AND primary_type IS NOT NULL
+"""
+
+CASE_NODE_HEADER_SQL = """
+SELECT 'unique_key:ID(Case),case_number:String,date:string,description:String,year:Long' AS header
+"""
+
+CASE_TYPE_EDGE_TEXT_SQL = """
+SELECT CAST(unique_key AS VARCHAR) AS start_id, primary_type AS end_id FROM incidents
+WHERE unique_key IS NOT NULL AND primary_type IS NOT NULL
+"""

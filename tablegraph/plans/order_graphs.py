@@ -119,3 +119,67 @@ def events_csv_roundtrip(spark: SparkSession, tables_dir: str,
     cols = [("event_id", "bigint"), ("ts", "timestamp_ntz"), ("user_id", "bigint"),
             ("event_type", "string"), ("value", "double"), ("props", "string")]
     return read_back(spark, root, EVENT.dataset, cols)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+ORDER_MARKET_COUNTS_SQL = """
+WITH w AS (
+  SELECT o.*, c.c_mktsegment, n.n_name,
+         sha256(concat_ws(',', n.n_name, c.c_mktsegment)) AS market_id
+  FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
+  JOIN nation n ON c.c_nationkey = n.n_nationkey)
+SELECT 'node_Order' AS dataset,
+       'o_orderkey:ID(Order),o_orderstatus:String,o_totalprice:Double,o_orderdate:string'
+       AS header, count(DISTINCT o_orderkey) AS rows FROM w
+UNION ALL
+SELECT 'node_Market', 'market_id:ID(Market),n_name:String,c_mktsegment:String',
+       count(DISTINCT market_id) FROM w
+UNION ALL
+SELECT 'node_Priority', 'o_orderpriority:ID(Priority)', count(DISTINCT o_orderpriority) FROM w
+UNION ALL
+SELECT 'rel_Order_IN_Market', ':START_ID(Order),:END_ID(Market)', count(o_orderkey) FROM w
+UNION ALL
+SELECT 'rel_Order_HAS_Priority', ':START_ID(Order),:END_ID(Priority)', count(*) FROM w
+WHERE o_orderkey IS NOT NULL AND o_orderpriority IS NOT NULL
+"""
+
+LINEITEM_GRAPH_COUNTS_SQL = """
+SELECT 'node_Order' AS dataset,
+       'o_orderkey:ID(Order),o_orderstatus:String,o_totalprice:Double,o_orderdate:string'
+       AS header, count(DISTINCT o_orderkey) AS rows FROM orders
+UNION ALL
+SELECT 'node_Part',
+       'p_partkey:ID(Part),p_name:String,p_brand:String,p_type:String,p_size:Int,'
+       || 'p_retailprice:Double', count(DISTINCT p_partkey) FROM part
+UNION ALL
+SELECT 'node_Supplier', 's_suppkey:ID(Supplier),s_name:String,s_acctbal:Double',
+       count(DISTINCT s_suppkey) FROM supplier
+UNION ALL
+SELECT 'rel_Order_CONTAINS_Part', ':START_ID(Order),:END_ID(Part),l_quantity,l_extendedprice',
+       count(*) FROM lineitem WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL
+UNION ALL
+SELECT 'rel_Supplier_SUPPLIES_Part', ':START_ID(Supplier),:END_ID(Part)', count(*)
+FROM lineitem WHERE l_suppkey IS NOT NULL AND l_partkey IS NOT NULL
+"""
+
+SUPPLIER_PART_EDGES_SQL = """
+SELECT l_suppkey, l_partkey, count(*) AS edges FROM lineitem
+WHERE l_suppkey IS NOT NULL AND l_partkey IS NOT NULL GROUP BY l_suppkey, l_partkey
+"""
+
+LINEITEM_DEDUP_BY_ORDER_SQL = """
+SELECT DISTINCT ON (l_orderkey) l_orderkey, l_linenumber, l_quantity, l_extendedprice,
+       l_returnflag, l_shipdate
+FROM lineitem WHERE l_orderkey IS NOT NULL
+ORDER BY l_orderkey, l_linenumber NULLS FIRST, l_quantity NULLS FIRST,
+         l_extendedprice NULLS FIRST, l_returnflag NULLS FIRST, l_shipdate NULLS FIRST
+"""
+
+DOCUMENTS_ROUNDTRIP_SQL = "SELECT doc_id, text, lang, source, n_chars FROM documents"
+
+EVENTS_ROUNDTRIP_SQL = """
+SELECT DISTINCT ON (event_id) event_id, ts, user_id, event_type, value, props FROM events
+WHERE event_id IS NOT NULL
+ORDER BY event_id, ts NULLS FIRST, user_id NULLS FIRST, event_type NULLS FIRST,
+         value NULLS FIRST, props NULLS FIRST
+"""

@@ -173,3 +173,13 @@ def spec_graph_export(spark: SparkSession, tables_dir: str, graph_name: str = "i
     written = export_spec_graph(spark, graph_specs(spark, tables_dir), sources(spark, tables_dir),
                                 graph_name, root)
     return written_table(spark, written)
+
+
+# Reference SQL (DuckDB) for the header job, over the tables as views.
+EDGE_SPEC_HEADERS_SQL = """
+SELECT spec_id,
+       ':START_ID(' || source_label || '),:END_ID(' || target_label || ')'
+       || CASE WHEN len(coalesce(property_columns, [])) = 0 THEN ''
+               ELSE ',' || array_to_string(property_columns, ',') END AS header
+FROM graph_specs WHERE kind = 'edge'
+"""

@@ -70,3 +70,41 @@ def staff_column_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job ids whose title is spelled differently across roster rows."""
     return spelling_conflicts(staff_roles(spark, tables_dir), "job_id", "job_name")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views. Node
+# deduplication keeps the row least in its properties (nulls first).
+PERSON_NODES_SQL = """
+SELECT DISTINCT ON (person_id) person_id, name, hired_on, active, badge_class
+FROM staff_roles WHERE person_id IS NOT NULL
+ORDER BY person_id, name NULLS FIRST, hired_on NULLS FIRST, active NULLS FIRST,
+         badge_class NULLS FIRST
+"""
+
+JOB_NODES_SQL = """
+SELECT DISTINCT ON (job_id) job_id, job_name FROM staff_roles WHERE job_id IS NOT NULL
+ORDER BY job_id, job_name NULLS FIRST
+"""
+
+PERSON_JOB_EDGES_SQL = """
+SELECT person_id, job_id, hourly_rate, weekly_hours FROM staff_roles
+WHERE person_id IS NOT NULL AND job_id IS NOT NULL
+"""
+
+JOB_NAME_CONFLICTS_SQL = """
+SELECT job_id, count(DISTINCT job_name) + max(CASE WHEN job_name IS NULL THEN 1 ELSE 0 END)
+       AS spellings, count(*) AS rows
+FROM staff_roles WHERE job_id IS NOT NULL GROUP BY job_id
+HAVING count(DISTINCT job_name) + max(CASE WHEN job_name IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+STAFF_GRAPH_COUNTS_SQL = """
+SELECT 'node_Person' AS dataset,
+       'person_id:ID(Person),name:String,hired_on:string,active:string,badge_class:string'
+       AS header, count(DISTINCT person_id) AS rows FROM staff_roles
+UNION ALL
+SELECT 'node_Job', 'job_id:ID(Job),job_name:String', count(DISTINCT job_id) FROM staff_roles
+UNION ALL
+SELECT 'rel_Person_WORKS_AS_Job', ':START_ID(Person),:END_ID(Job),hourly_rate,weekly_hours',
+       count(*) FROM staff_roles WHERE person_id IS NOT NULL AND job_id IS NOT NULL
+"""
