@@ -3,10 +3,12 @@
 Both work per bundle root on the node ids and edge records of the bundle
 (edges whose ends are not both nodes are ignored). Vertices get dense
 ``long`` ids once, after a distributed sort by ``(root, label, id)``, and
-the table is checkpointed so the ids stay fixed; the iterations then join
-and aggregate plain longs. Every iteration ends in a reliable checkpoint
-(the session's shared checkpoint folder), which cuts the growing lineage
-and lets a lost executor's work be recomputed from the last checkpoint.
+the table is written so the ids stay fixed; the iterations then join and
+aggregate plain longs. Every iteration writes its result as a table in the
+session's shared checkpoint folder, which cuts the growing lineage, lets a
+lost executor's work be recomputed from the last table, and measures
+convergence in the same job (an observed metric), so one job runs per
+iteration.
 """
 
 from __future__ import annotations
@@ -14,16 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.session import scratch_root
+from tablegraph.session import materialize
 
 
 def _vertices(nodes: DataFrame) -> DataFrame:
-    """Distinct vertices with ids in (root, label, id) order, checkpointed."""
-    scratch_root(nodes.sparkSession)
+    """Distinct vertices with ids in (root, label, id) order, written once."""
     v = (nodes.where(F.col("id").isNotNull()).select("root", "label", "id").distinct()
          .orderBy("root", "label", "id")
          .withColumn("vid", F.monotonically_increasing_id()))
-    return v.checkpoint(eager=True)
+    return materialize(v, "vertices")[0]
 
 
 def _edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -47,23 +48,24 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     v = _vertices(nodes)
     e = _edges(edges, v).where(F.col("src") != F.col("dst"))
-    und = (e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"),
-                                                       F.col("src").alias("dst")))
-           .distinct().checkpoint(eager=True))
+    und, _ = materialize(
+        e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"),
+                                                    F.col("src").alias("dst"))).distinct(),
+        "undirected_edges")
     labels = v.select("vid", F.col("vid").alias("comp"))
     while True:
         from_nbrs = (und.join(labels.withColumnRenamed("vid", "src"), "src")
                      .groupBy(F.col("dst").alias("vid")).agg(F.min("comp").alias("nbr")))
         step = (labels.join(from_nbrs, "vid", "left")
-                .select("vid", F.least("comp", F.coalesce("nbr", "comp")).alias("comp")))
+                .select("vid", F.col("comp").alias("old"),
+                        F.least("comp", F.coalesce("nbr", "comp")).alias("comp")))
         jump = (step.join(step.select(F.col("vid").alias("comp"), F.col("comp").alias("comp2")),
                           "comp", "left")
-                .select("vid", F.least("comp", F.coalesce("comp2", "comp")).alias("comp")))
-        new = jump.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("comp", "old"), "vid")
-                   .where(F.col("comp") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+                .select("vid", "old", F.least("comp", F.coalesce("comp2", "comp")).alias("comp")))
+        new, m = materialize(jump.select("vid", "comp", "old"), "components",
+                             [F.sum((F.col("comp") != F.col("old")).cast("long")).alias("changed")])
+        labels = new.select("vid", "comp")
+        if not m["changed"]:
             break
     heads = v.select(F.col("vid").alias("comp"), F.col("label").alias("component_label"),
                      F.col("id").alias("component_id"))
@@ -72,42 +74,44 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
+             tol: float = 5e-5, max_iter: int = 1000) -> DataFrame:
     """Stationary PageRank per root over directed edges.
 
     Parallel edges weigh by their multiplicity and self-loops count. The
     mass of vertices without out-edges is spread evenly over the root, so
     each root's scores sum to 1. Power iteration stops once no score moves
-    by more than ``tol`` relative to itself.
+    by more than ``tol`` relative to itself; the remaining error is then at
+    most about ``tol * damping / (1 - damping)`` relative.
     """
     v = _vertices(nodes)
     n = v.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
-    vn = v.join(n, "root").select("root", "vid", "n").checkpoint(eager=True)
-    e = _edges(edges, v)
-    w = e.groupBy("root", "src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    wn = (w.join(outdeg, "src").select("root", "src", "dst", (F.col("m") / F.col("deg")).alias("w"))
-          .checkpoint(eager=True))
+    w, _ = materialize(_edges(edges, v).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")),
+                       "edge_counts")
+    outdeg = w.groupBy("src").agg(F.sum("m").alias("deg"))
+    wn, _ = materialize(w.join(outdeg, "src").select("src", "dst",
+                                                     (F.col("m") / F.col("deg")).alias("w")),
+                        "rank_weights")
     has_out = outdeg.select(F.col("src").alias("vid"), F.lit(False).alias("sink"))
-    ranks = (vn.join(has_out, "vid", "left")
-             .select("root", "vid", "n", F.coalesce("sink", F.lit(True)).alias("sink"),
-                     (F.lit(1.0) / F.col("n")).alias("r"))
-             .checkpoint(eager=True))
+    ranks, _ = materialize(
+        v.join(n, "root").join(has_out, "vid", "left")
+        .select("root", "vid", "n", F.coalesce("sink", F.lit(True)).alias("sink"),
+                (F.lit(1.0) / F.col("n")).alias("r")),
+        "ranks")
     for _ in range(max_iter):
         contrib = (wn.join(ranks.select(F.col("vid").alias("src"), "r"), "src")
-                   .groupBy(F.col("dst").alias("vid")).agg(F.sum(F.col("w") * F.col("r")).alias("c")))
+                   .groupBy(F.col("dst").alias("vid"))
+                   .agg(F.sum(F.col("w") * F.col("r")).alias("c")))
         sink_mass = (ranks.where(F.col("sink")).groupBy("root")
                      .agg(F.sum("r").alias("sink_mass")))
-        new = (ranks.join(contrib, "vid", "left").join(sink_mass, "root", "left")
-               .select("root", "vid", "n", "sink", F.col("r").alias("old"),
-                       ((1 - damping) / F.col("n")
-                        + damping * (F.coalesce("c", F.lit(0.0))
-                                     + F.coalesce("sink_mass", F.lit(0.0)) / F.col("n")))
-                       .alias("r"))
-               .checkpoint(eager=True))
-        moved = new.where(F.abs(F.col("r") - F.col("old")) > tol * F.col("r")).limit(1).count()
+        new_r = ((1 - damping) / F.col("n")
+                 + damping * (F.coalesce("c", F.lit(0.0))
+                              + F.coalesce("sink_mass", F.lit(0.0)) / F.col("n")))
+        step = (ranks.join(contrib, "vid", "left").join(sink_mass, "root", "left")
+                .select("root", "vid", "n", "sink", new_r.alias("r"), F.col("r").alias("old")))
+        moved = F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("moved")
+        new, m = materialize(step, "ranks", [moved])
         ranks = new.drop("old")
-        if moved == 0:
+        if m["moved"] is None or m["moved"] <= tol:
             break
     return (v.join(ranks.select("vid", "r"), "vid")
             .select("root", "label", "id", F.col("r").alias("score")))

@@ -115,7 +115,7 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every node of each root's graph."""
-    return rank(*_graph(spark, tables_dir), tol=1e-6)
+    return rank(*_graph(spark, tables_dir))
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

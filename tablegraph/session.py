@@ -47,3 +47,23 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not fs.exists(p):
         return None
     return "dir" if fs.getFileStatus(p).isDirectory() else "file"
+
+
+def materialize(df, name: str, metrics=None):
+    """Write ``df`` once as Parquet under the scratch root and read it back.
+
+    This cuts the lineage of iterative jobs: a lost executor only costs the
+    recomputation since the last written table. ``metrics`` are aggregate
+    columns observed in the same write job; they are returned with the
+    table (as a dict, or None when not asked for).
+    """
+    from pyspark.sql import Observation
+
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    obs = None
+    if metrics:
+        obs = Observation()
+        df = df.observe(obs, *metrics)
+    df.write.parquet(path)
+    return spark.read.parquet(path), (obs.get if obs is not None else None)
