@@ -285,3 +285,16 @@ CASE_TYPE_EDGE_TEXT_SQL = """
 SELECT CAST(unique_key AS VARCHAR) AS start_id, primary_type AS end_id FROM incidents
 WHERE unique_key IS NOT NULL AND primary_type IS NOT NULL
 """
+
+
+def incident_export_check(spark: SparkSession, tables_dir: str,
+                          root: str | None = None) -> DataFrame:
+    """Export the incident graph, read every dataset back and count rows
+    that were lost or changed on the way (both zero for a sound export)."""
+    from tablegraph.sinks.bundle import verify_written
+
+    root = root or fresh_dir(spark, "incident_graph")
+    src = incidents(spark, tables_dir)
+    tables, _ = decompose(src, INCIDENT_GRAPH)
+    export_incident_graph(spark, src, root)
+    return verify_written(tables, root)

@@ -183,3 +183,10 @@ SELECT spec_id,
                ELSE ',' || array_to_string(property_columns, ',') END AS header
 FROM graph_specs WHERE kind = 'edge'
 """
+
+
+def district_graph_export(spark: SparkSession, tables_dir: str,
+                          root: str | None = None) -> DataFrame:
+    """Export the district graph (beats, districts, wards and cases) from its
+    spec rows; one report row per dataset."""
+    return spec_graph_export(spark, tables_dir, "district_graph", root)

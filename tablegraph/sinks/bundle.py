@@ -131,3 +131,38 @@ def written_table(spark: SparkSession, written: list[Written]) -> DataFrame:
     """The per-dataset report of an export: dataset, header, rows."""
     return spark.createDataFrame([(w.dataset, w.header, w.rows) for w in written],
                                  WRITTEN_SCHEMA)
+
+
+VERIFY_SCHEMA = "dataset string, written bigint, read bigint, missing bigint, extra bigint"
+
+
+def verify_written(tables: dict[str, DataFrame], root: str,
+                   dialect: str | CsvDialect = RFC4180) -> DataFrame:
+    """Compare each written dataset under ``root`` with the table it came from.
+
+    Every dataset is read back from its files, typed by position with the
+    source table's types, and compared as multisets: ``missing`` rows were
+    written but did not come back, ``extra`` rows came back but were not
+    written. A lossless export has zeros in both.
+    """
+    from tablegraph.sources.bundle_files import dataset_records, list_bundle_files, positional_rows
+
+    spark = next(iter(tables.values())).sparkSession
+    files = list_bundle_files(spark, root)
+    out = None
+    for name, t in tables.items():
+        back = positional_rows(dataset_records(files, dialect, dataset=name), t.schema)
+        counts = (t.select(F.lit(1).alias("side"), "*")
+                  .unionByName(back.select(F.lit(2).alias("side"), "*")))
+        cols = [c for c in counts.columns if c != "side"]
+        per_row = (counts.groupBy(*cols)
+                   .agg(F.sum((F.col("side") == 1).cast("long")).alias("a"),
+                        F.sum((F.col("side") == 2).cast("long")).alias("b")))
+        row = per_row.agg(F.sum("a").alias("written"), F.sum("b").alias("read"),
+                          F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("missing"),
+                          F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("extra"))
+        row = row.select(F.lit(name).alias("dataset"),
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                           for c in ("written", "read", "missing", "extra")])
+        out = row if out is None else out.unionByName(row)
+    return out

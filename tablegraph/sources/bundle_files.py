@@ -194,3 +194,15 @@ def typed_rows(records: DataFrame, columns: list[tuple[str, str]],
     for i, (n, t, _) in enumerate(vals):
         ok = ok & (F.col(f"__raw_{i}").isNull() | F.col(n).isNotNull())
     return out.where(ok).select(*keep, *[n for n, _ in columns])
+
+
+def positional_rows(records: DataFrame, schema) -> DataFrame:
+    """Well-formed records typed by position with the types of ``schema``.
+
+    Used to read a dataset back with the types of the table it was written
+    from (edge headers carry no names, so positions are the common ground).
+    Values that cannot be converted come back as null.
+    """
+    rec = records.where(F.col("well_formed"))
+    return rec.select(*[F.try_element_at(F.col("fields"), F.lit(i + 1)).try_cast(f.dataType)
+                        .alias(f.name) for i, f in enumerate(schema.fields)])
