@@ -8,11 +8,14 @@ aggregate plain longs. Every iteration writes its result as a table in the
 session's shared checkpoint folder, which cuts the growing lineage, lets a
 lost executor's work be recomputed from the last table, and measures
 convergence in the same job (an observed metric), so one job runs per
-iteration.
+iteration. The edge table is hash-partitioned by its source vertex once and
+kept (memory, then disk), so each step shuffles only vertex values to the
+edges, never the edges themselves.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,12 @@ def _edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
             .select("root", "src", "dst"))
 
 
+def _by_source(edges: DataFrame) -> DataFrame:
+    """Edges partitioned by ``src`` and kept for all iterations."""
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Weakly connected components: each vertex with the least (label, id)
     of its component. Isolated vertices are their own component.
@@ -52,6 +61,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"),
                                                     F.col("src").alias("dst"))).distinct(),
         "undirected_edges")
+    und = _by_source(und)
     labels = v.select("vid", F.col("vid").alias("comp"))
     while True:
         from_nbrs = (und.join(labels.withColumnRenamed("vid", "src"), "src")
@@ -67,6 +77,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         labels = new.select("vid", "comp")
         if not m["changed"]:
             break
+    und.unpersist()
     heads = v.select(F.col("vid").alias("comp"), F.col("label").alias("component_label"),
                      F.col("id").alias("component_id"))
     return (v.join(labels, "vid").join(heads, "comp")
@@ -91,6 +102,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     wn, _ = materialize(w.join(outdeg, "src").select("src", "dst",
                                                      (F.col("m") / F.col("deg")).alias("w")),
                         "rank_weights")
+    wn = _by_source(wn)
     has_out = outdeg.select(F.col("src").alias("vid"), F.lit(False).alias("sink"))
     ranks, _ = materialize(
         v.join(n, "root").join(has_out, "vid", "left")
@@ -113,5 +125,6 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         ranks = new.drop("old")
         if m["moved"] is None or m["moved"] <= tol:
             break
+    wn.unpersist()
     return (v.join(ranks.select("vid", "r"), "vid")
             .select("root", "label", "id", F.col("r").alias("score")))
