@@ -71,7 +71,7 @@ def node_header_fields(schema: T.StructType, key: str, label: str,
     out = []
     for f in schema.fields:
         if f.name == key:
-            out.append(f"{f.name}:ID({label})")
+            out.append(annotate_node_id(f.name, label))
             continue
         if warn and not is_mapped(f.dataType):
             warnings.warn(f"{f.name}: type {f.dataType.simpleString()} has no importer "
@@ -138,3 +138,26 @@ def parse_header_fields(fields: Column) -> dict[str, Column]:
         "source_label": F.when(start_pos > 0, F.try_element_at(groups, start_pos.cast("int"))),
         "target_label": F.when(end_pos > 0, F.try_element_at(groups, end_pos.cast("int"))),
     }
+
+
+def annotate_properties(df: DataFrame, key: str, label: str) -> tuple[DataFrame, dict[str, str]]:
+    """Rename every column of a node table to its header name, in one projection.
+
+    The key becomes ``name:ID(Label)`` (see :func:`annotate_node_id`), other
+    columns ``name:Type``; unmapped types warn and are annotated ``string``.
+    Returns the renamed table and the old-to-new name map. Values are never
+    cast.
+    """
+    names = node_header_fields(df.schema, key, label)
+    return df.toDF(*names), dict(zip(df.columns, names))
+
+
+def annotate_node_id(key: str, label: str) -> str:
+    """Header name of a node key: ``name:ID(Label)``, the label's id space."""
+    return f"{key}:ID({label})"
+
+
+def annotate_endpoints(df: DataFrame, source_label: str, target_label: str) -> DataFrame:
+    """Rename the first two columns of an edge table to ``:START_ID(Source)``
+    and ``:END_ID(Target)``; property columns keep their names."""
+    return df.toDF(*edge_header_fields(source_label, target_label, df.columns[2:]))

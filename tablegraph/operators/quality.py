@@ -53,19 +53,20 @@ def blank_variants(df: DataFrame, columns: list[str]) -> DataFrame:
     """Values that differ only by leading or trailing white space.
 
     One row per (column, trimmed) with at least two distinct stored values:
-    column, trimmed, variants, rows. Case and Unicode form are kept.
+    column, trimmed, variants, rows. Case and Unicode form are kept. All
+    columns are handled in one scan: each row is unpivoted into
+    (column, value) pairs before the grouping.
     """
-    out = None
-    for c in columns:
-        per_value = (df.where(F.col(c).isNotNull()).groupBy(c)
-                     .agg(F.count(F.lit(1)).alias("n")))
-        trimmed = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-        g = (per_value.groupBy(trimmed.alias("trimmed"))
-             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))
-             .where(F.col("variants") >= 2)
-             .select(F.lit(c).alias("column"), "trimmed", "variants", "rows"))
-        out = g if out is None else out.unionByName(g)
-    return out
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
+                                         F.col(c).cast("string").alias("value"))
+                                for c in columns])).alias("p")
+    per_value = (df.select(pairs).select("p.column", "p.value")
+                 .where(F.col("value").isNotNull())
+                 .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    trimmed = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+    return (per_value.groupBy("column", trimmed.alias("trimmed"))
+            .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))
+            .where(F.col("variants") >= 2))
 
 
 def hash_collisions(df: DataFrame, key: str, parts: list[str]) -> DataFrame:
@@ -80,13 +81,12 @@ def hash_collisions(df: DataFrame, key: str, parts: list[str]) -> DataFrame:
 def property_conflicts(df: DataFrame, key: str, properties: list[str]) -> DataFrame:
     """Per key and property: distinct values (null included) when more than
     one, and rows in the group. Keeping one arbitrary row per key would lose
-    the other values."""
-    per_value = None
-    for p in properties:
-        g = (df.groupBy(key, F.col(p).cast("string").alias("value"))
-             .agg(F.count(F.lit(1)).alias("n"))
-             .select(key, F.lit(p).alias("property"), "value", "n"))
-        per_value = g if per_value is None else per_value.unionByName(g)
+    the other values. One scan: rows are unpivoted into (property, value)."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(p).alias("property"),
+                                         F.col(p).cast("string").alias("value"))
+                                for p in properties])).alias("p")
+    per_value = (df.select(key, pairs).select(key, "p.property", "p.value")
+                 .groupBy(key, "property", "value").agg(F.count(F.lit(1)).alias("n")))
     return (per_value.groupBy(key, "property")
             .agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("rows"))
             .where(F.col("values") > 1))

@@ -206,3 +206,88 @@ def positional_rows(records: DataFrame, schema) -> DataFrame:
     rec = records.where(F.col("well_formed"))
     return rec.select(*[F.try_element_at(F.col("fields"), F.lit(i + 1)).try_cast(f.dataType)
                         .alias(f.name) for i, f in enumerate(schema.fields)])
+
+
+class BundleError(ValueError):
+    """A bundle or dataset that cannot be loaded as the importer would."""
+
+
+def _one_header(spark: SparkSession, dataset_dir: str, dialect: CsvDialect):
+    files = list_bundle_files(spark, dataset_dir)
+    name = dataset_dir.rstrip("/").rpartition("/")[2]
+    m = manifest(files).where(F.col("dataset") == name).collect()
+    if not m or m[0].status != "ok":
+        status = m[0].status if m else "missing header"
+        raise BundleError(f"{dataset_dir}: {status}")
+    head = dataset_headers(files, dialect).where(F.col("dataset") == name).collect()[0]
+    return files, name, head
+
+
+def _spark_type(importer_type: str, default: str = "string") -> str:
+    from tablegraph.functions.headers import READ_TYPES
+    return READ_TYPES.get(importer_type, default)
+
+
+def read_nodes(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialect = "rfc4180",
+               types: dict[str, str] | None = None) -> DataFrame:
+    """Load one node dataset (``.../node_<Label>``) typed by its header.
+
+    Fails unless the dataset has exactly one header file. Columns take the
+    header's names; types come from the header (``String``, ``Int``,
+    ``Long``, ``Float``, ``Double``; ids and other fields are text) unless
+    ``types`` names a Spark type for a column. Records with the wrong field
+    count, or with a value that does not convert, are left out.
+    """
+    d = as_dialect(dialect)
+    files, name, head = _one_header(spark, dataset_dir, d)
+    types = types or {}
+    cols = [(n, types.get(n, _spark_type(t))) for n, t in zip(head.names, head.types)]
+    return typed_rows(dataset_records(files, d, dataset=name), cols, keep=())
+
+
+def read_edges(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialect = "rfc4180",
+               types: dict[str, str] | None = None) -> DataFrame:
+    """Load one edge dataset (``.../rel_<Source>_<TYPE>_<Target>``).
+
+    Columns: ``src`` and ``dst`` (text), then the edge properties under
+    their header names, as text unless ``types`` says otherwise. The edge
+    type is the directory name minus both labels named in the header.
+    """
+    d = as_dialect(dialect)
+    files, name, head = _one_header(spark, dataset_dir, d)
+    types = types or {}
+    recs = dataset_records(files, d, dataset=name).where(F.col("well_formed"))
+    props = [(i + 1, n) for i, (n, t) in enumerate(zip(head.names, head.types))
+             if t not in ("START_ID", "END_ID")]
+    return recs.select(
+        F.lit(head.rel_type).alias("rel_type"),
+        F.try_element_at("fields", F.lit(head.start_pos)).alias("src"),
+        F.try_element_at("fields", F.lit(head.end_pos)).alias("dst"),
+        *[F.try_element_at("fields", F.lit(i)).try_cast(types.get(n, "string")).alias(n)
+          for i, n in props])
+
+
+def read_graph(spark: SparkSession, root: str,
+               dialect: str | CsvDialect = "rfc4180") -> tuple[DataFrame, DataFrame]:
+    """Load every ``node_*`` and ``rel_*`` dataset under ``root`` as one graph.
+
+    Returns ``nodes(label, id)`` and ``edges(rel_type, src_label, src,
+    dst_label, dst)``. Other entries are ignored; a root without a node
+    dataset, or a dataset without exactly one header, is an error. A root
+    without edge datasets gives an empty edge table.
+    """
+    from tablegraph.operators.bundle_checks import bundle_edges, bundle_nodes
+
+    d = as_dialect(dialect)
+    files = list_bundle_files(spark, root)
+    m = manifest(files).collect()
+    if not any(r.kind == "node" for r in m):
+        raise BundleError(f"{root}: no node datasets")
+    bad = [f"{r.dataset} ({r.status})" for r in m if r.status != "ok"]
+    if bad:
+        raise BundleError(f"{root}: {', '.join(bad)}")
+    nodes = bundle_nodes(files, d).select("label", "id")
+    edges = bundle_edges(files, d).select(
+        "rel_type", F.col("source_label").alias("src_label"), F.col("start_id").alias("src"),
+        F.col("target_label").alias("dst_label"), F.col("end_id").alias("dst"))
+    return nodes, edges

@@ -221,3 +221,38 @@ def test_header_problems(spark):
     got = sorted((r.dataset, r.problem) for r in bc.bundle_errors(files).collect())
     assert got == [("node_A", "missing header"), ("node_B", "skipped file"),
                    ("node_B", "too many headers")]
+
+
+def test_read_back_by_header(spark, people):
+    from tablegraph.sources.bundle_files import BundleError, read_edges, read_graph, read_nodes
+
+    root = new_root()
+    write_graph(people, PEOPLE_GRAPH, root)
+    persons = read_nodes(spark, f"{root}/node_Person")
+    assert persons.dtypes == [("person_id", "string"), ("name", "string")]
+    assert sorted(map(tuple, persons.collect())) == [("1", "David"), ("2", "Sarah")]
+    typed = read_nodes(spark, f"{root}/node_Person", types={"person_id": "int"})
+    assert sorted(map(tuple, typed.collect())) == [(1, "David"), (2, "Sarah")]
+    works = read_edges(spark, f"{root}/rel_Person_HAS_Job")
+    assert sorted(map(tuple, works.collect())) == [("HAS", "1", "5"), ("HAS", "2", "6")]
+    nodes, edges = read_graph(spark, root)
+    assert sorted(map(tuple, nodes.collect())) == [("Job", "5"), ("Job", "6"),
+                                                   ("Person", "1"), ("Person", "2")]
+    assert sorted(map(tuple, edges.collect())) == [("HAS", "Person", "1", "Job", "5"),
+                                                   ("HAS", "Person", "2", "Job", "6")]
+    os.makedirs(f"{root}/node_Broken")
+    open(f"{root}/node_Broken/part-0.csv", "w").write("1\n")
+    with pytest.raises(BundleError, match="node_Broken"):
+        read_graph(spark, root)
+    with pytest.raises(BundleError, match="missing header"):
+        read_nodes(spark, f"{root}/node_Broken")
+
+
+def test_annotated_names(spark, people):
+    from tablegraph.functions.headers import annotate_endpoints, annotate_properties
+
+    nodes, mapping = annotate_properties(people.select("person_id", "name"), "person_id", "Person")
+    assert nodes.columns == ["person_id:ID(Person)", "name:String"]
+    assert mapping == {"person_id": "person_id:ID(Person)", "name": "name:String"}
+    edges = annotate_endpoints(people.select("person_id", "job_id", "name"), "Person", "Job")
+    assert edges.columns == [":START_ID(Person)", ":END_ID(Job)", "name"]
