@@ -24,7 +24,7 @@ from tablegraph.session import materialize
 
 def _vertices(nodes: DataFrame) -> DataFrame:
     """Distinct vertices with ids in (root, label, id) order, written once."""
-    v = (nodes.where(F.col("id").isNotNull()).select("root", "label", "id").distinct()
+    v = (nodes.select("root", "label", "id").distinct()
          .orderBy("root", "label", "id")
          .withColumn("vid", F.monotonically_increasing_id()))
     return materialize(v, "vertices")[0]

@@ -231,7 +231,7 @@ def test_bad_rows(spark, tables):
 
 
 def components_of(nodes, edges):
-    verts = sorted({n for n in nodes if n[2] is not None})
+    verts = sorted({n for n in nodes}, key=lambda v: (v[0], v[1], v[2] is not None, v[2] or ""))
     parent = {v: v for v in verts}
 
     def find(x):
@@ -244,11 +244,12 @@ def components_of(nodes, edges):
         if u in parent and v in parent:
             ru, rv = find(u), find(v)
             if ru != rv:
-                parent[max(ru, rv)] = min(ru, rv)
+                parent[ru] = rv
     best = {}
+    order = {v: i for i, v in enumerate(verts)}
     for v in verts:
         r = find(v)
-        best[r] = min(best.get(r, v), v)
+        best[r] = min(best.get(r, v), v, key=order.get)
     return {v: best[find(v)] for v in verts}
 
 
@@ -262,7 +263,7 @@ def test_connected_components(spark, tables):
 
 def test_pagerank(spark, tables):
     nodes, edges = graph(tables)
-    verts = sorted({n for n in nodes if n[2] is not None})
+    verts = sorted(set(nodes), key=lambda v: (v[0], v[1], v[2] is not None, v[2] or ""))
     idx = {v: i for i, v in enumerate(verts)}
     want = {}
     for root in {v[0] for v in verts}:
