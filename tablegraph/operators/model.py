@@ -116,7 +116,8 @@ def edge_table(source: DataFrame, spec: EdgeSpec) -> DataFrame:
 
 
 def decompose(source: DataFrame, graph: GraphSpec, keep: str = "min", share: str = "none",
-              strict: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+              strict: bool = False,
+              other_labels: tuple[str, ...] = ()) -> tuple[dict[str, DataFrame], DataFrame]:
     """Split one wide table into all cleaned node and edge tables of ``graph``.
 
     Returns ``(tables, shared)``: the tables by dataset name and the shared
@@ -131,8 +132,11 @@ def decompose(source: DataFrame, graph: GraphSpec, keep: str = "min", share: str
       shared scratch folder and read back, which suits sources that are
       costly to recompute (joins): each table then reads only its columns,
       and the lineage is cut.
+
+    ``other_labels`` names labels that edges may point to although their
+    nodes are cut from another source table of the same graph.
     """
-    graph.validate(source.columns)
+    graph.validate(source.columns, other_labels)
     src = add_hashed_keys(source, graph, strict=strict)
     needed: list[str] = []
     for n in graph.nodes:

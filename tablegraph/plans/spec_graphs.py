@@ -160,9 +160,10 @@ def export_spec_graph(spark: SparkSession, specs: DataFrame, tables: dict[str, D
         stale = sorted(set(existing) - set(wanted))
         if stale:
             raise SpecError(f"root {root} holds datasets not in {graph_name}: {', '.join(stale)}")
+    labels = tuple(n.label for g in graphs.values() for n in g.nodes)
     written = []
     for table, g in graphs.items():
-        written += write_graph(tables[table], g, root)
+        written += write_graph(tables[table], g, root, other_labels=labels)
     return written
 
 

@@ -98,7 +98,7 @@ def write_edges(edges: DataFrame, spec: EdgeSpec, root: str,
 def write_graph(source: DataFrame, graph: GraphSpec, root: str,
                 dialect: str | CsvDialect = RFC4180, keep: str = "min",
                 share: str = "none", existing: list[str] | None = None,
-                **kw) -> list[Written]:
+                other_labels: tuple[str, ...] = (), **kw) -> list[Written]:
     """Export every dataset of ``graph`` cut from ``source`` under ``root``.
 
     Specs and column types are checked before any file is touched.
@@ -112,7 +112,7 @@ def write_graph(source: DataFrame, graph: GraphSpec, root: str,
         stale = sorted(set(existing) - set(graph.datasets))
         if stale:
             raise SpecError(f"root {root} holds datasets not in the graph: {', '.join(stale)}")
-    tables, shared = decompose(source, graph, keep=keep, share=share)
+    tables, shared = decompose(source, graph, keep=keep, share=share, other_labels=other_labels)
     for name, t in tables.items():
         check_writable(t, name)
     out = []

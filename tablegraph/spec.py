@@ -80,12 +80,14 @@ class GraphSpec:
     def datasets(self) -> list[str]:
         return [n.dataset for n in self.nodes] + [e.dataset for e in self.edges]
 
-    def problems(self, columns: list[str]) -> list[tuple[str, str]]:
+    def problems(self, columns: list[str],
+                 other_labels: tuple[str, ...] = ()) -> list[tuple[str, str]]:
         """List ``(dataset, problem)`` pairs for a source with ``columns``.
 
         Checks that every named column exists (case-insensitively), that
-        edge ends refer to declared labels, and that no two datasets share a
-        directory name.
+        edge ends refer to declared labels (here or in ``other_labels``,
+        labels the same graph cuts from other sources), and that no two
+        datasets share a directory name.
         """
         known = {c.lower() for c in columns}
         hashed = {n.key.lower() for n in self.nodes if n.key_parts is not None}
@@ -95,7 +97,7 @@ class GraphSpec:
             for c in names + list(n.properties):
                 if c.lower() not in known:
                     found.append((n.dataset, f"unknown column {c}"))
-        labels = {n.label for n in self.nodes}
+        labels = {n.label for n in self.nodes} | set(other_labels)
         for e in self.edges:
             for c in (e.source_key, e.target_key):
                 if c.lower() not in known and c.lower() not in hashed:
@@ -114,9 +116,9 @@ class GraphSpec:
                 found.append((d, "directory collision"))
         return found
 
-    def validate(self, columns: list[str]) -> None:
+    def validate(self, columns: list[str], other_labels: tuple[str, ...] = ()) -> None:
         """Raise :class:`SpecError` naming every problem, before any file is touched."""
-        found = self.problems(columns)
+        found = self.problems(columns, other_labels)
         if found:
             raise SpecError("; ".join(f"{d}: {p}" for d, p in found))
 

@@ -256,3 +256,24 @@ def test_annotated_names(spark, people):
     assert mapping == {"person_id": "person_id:ID(Person)", "name": "name:String"}
     edges = annotate_endpoints(people.select("person_id", "job_id", "name"), "Person", "Job")
     assert edges.columns == [":START_ID(Person)", ":END_ID(Job)", "name"]
+
+
+def test_spec_rows_across_two_sources(spark):
+    from tablegraph.plans.spec_graphs import export_spec_graph
+
+    # made-up spec rows: Person nodes from one table, edges to them from another
+    people = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "person_id bigint, name string")
+    cases = spark.createDataFrame([(10, 1), (11, 2), (12, 3)], "case_id bigint, officer bigint")
+    cols = ("spec_id bigint, graph_name string, kind string, source_table string, label string, "
+            "key_column string, key_parts array<string>, property_columns array<string>, "
+            "rel_type string, source_label string, source_key string, target_label string, "
+            "target_key string, created_at timestamp")
+    specs = spark.createDataFrame([
+        (1, "g", "node", "people", "Person", "person_id", None, ["name"], None, None, None, None,
+         None, None),
+        (2, "g", "node", "cases", "Case", "case_id", None, [], None, None, None, None, None, None),
+        (3, "g", "edge", "cases", None, None, None, [], "BY", "Case", "case_id", "Person",
+         "officer", None)], cols)
+    written = export_spec_graph(spark, specs, {"people": people, "cases": cases}, "g", new_root())
+    assert sorted((w.dataset, w.rows) for w in written) == [
+        ("node_Case", 3), ("node_Person", 2), ("rel_Case_BY_Person", 3)]
