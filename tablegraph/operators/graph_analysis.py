@@ -84,6 +84,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("root", "label", "id", "component_label", "component_id"))
 
 
+# Vertex attributes carried through each PageRank step with the rank itself.
+_CARRIED = [("root", "string"), ("n", "bigint"), ("sink", "boolean"), ("old", "double")]
+
+
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
              tol: float = 5e-5, max_iter: int = 1000) -> DataFrame:
     """Stationary PageRank per root over directed edges.
@@ -110,21 +114,23 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                 (F.lit(1.0) / F.col("n")).alias("r")),
         "ranks")
     for _ in range(max_iter):
-        contrib = (wn.join(ranks.select(F.col("vid").alias("src"), "r"), "src")
-                   .groupBy(F.col("dst").alias("vid"))
-                   .agg(F.sum(F.col("w") * F.col("r")).alias("c")))
+        msgs = (wn.join(ranks.select(F.col("vid").alias("src"), "r"), "src")
+                .select(F.col("dst").alias("vid"), (F.col("w") * F.col("r")).alias("c"),
+                        *[F.lit(None).cast(t).alias(k) for k, t in _CARRIED]))
+        own = ranks.select("vid", F.lit(0.0).alias("c"), "root", "n", "sink",
+                           F.col("r").alias("old"))
+        gathered = (own.unionByName(msgs).groupBy("vid")
+                    .agg(F.sum("c").alias("c"), *[F.max(k).alias(k) for k, _ in _CARRIED]))
         sink_mass = (ranks.where(F.col("sink")).groupBy("root")
                      .agg(F.sum("r").alias("sink_mass")))
         new_r = ((1 - damping) / F.col("n")
-                 + damping * (F.coalesce("c", F.lit(0.0))
-                              + F.coalesce("sink_mass", F.lit(0.0)) / F.col("n")))
-        step = (ranks.join(contrib, "vid", "left").join(sink_mass, "root", "left")
-                .select("root", "vid", "n", "sink", new_r.alias("r"), F.col("r").alias("old")))
+                 + damping * (F.col("c") + F.coalesce("sink_mass", F.lit(0.0)) / F.col("n")))
+        step = (gathered.join(sink_mass, "root", "left")
+                .select("root", "vid", "n", "sink", new_r.alias("r"), F.col("old")))
         moved = F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("moved")
         new, m = materialize(step, "ranks", [moved])
-        ranks = new.drop("old")
+        ranks = new.select("root", "vid", "n", "sink", "r")
         if m["moved"] is None or m["moved"] <= tol:
             break
-    wn.unpersist()
     return (v.join(ranks.select("vid", "r"), "vid")
             .select("root", "label", "id", F.col("r").alias("score")))

@@ -15,6 +15,7 @@ itself does.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ def run_to_end(updates: DataFrame, log_dir: str, checkpoint: str, name: str) ->
     ``availableNow`` processes what has arrived in bounded micro-batches and
     ends; running it again later picks up where the checkpoint stopped.
     """
-    q = (updates.writeStream.queryName(name)
+    q = (updates.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
          .outputMode("update")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(_log_writer(log_dir))
