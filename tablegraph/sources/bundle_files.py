@@ -171,11 +171,6 @@ def field_value(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
 
-def field_header_type(name: str) -> Column:
-    pos = F.array_position(F.col("names"), name).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col("types"), pos))
-
-
 def typed_rows(records: DataFrame, columns: list[tuple[str, str]],
                keep: tuple[str, ...] = ("root",)) -> DataFrame:
     """Load well-formed records as typed columns.
