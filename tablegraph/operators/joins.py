@@ -11,14 +11,19 @@ BROADCAST_ROWS = 20_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               bound: DataFrame | None = None, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+               bound: DataFrame | int | None = None,
+               max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` to a side expected to be small.
 
-    ``bound`` is a cheap DataFrame with at least as many rows as ``small``
-    (for instance the path-only dataset listing); its count decides.
-    Above ``max_rows`` the plain shuffle join is used instead.
+    ``bound`` is a known upper bound on the rows of ``small``, or a cheap
+    DataFrame with at least as many rows (for instance the path-only
+    dataset listing) whose count is taken. Above ``max_rows`` the plain
+    shuffle join is used instead.
     """
-    n = (bound if bound is not None else small).count()
+    if isinstance(bound, int):
+        n = bound
+    else:
+        n = (bound if bound is not None else small).count()
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -109,8 +109,12 @@ def case_nodes_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decompose_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All five cleaned tables from one shared (persisted) read, as text rows."""
-    tables, _ = decompose(incidents(spark, tables_dir), INCIDENT_GRAPH, share="persist")
+    """All five cleaned tables from one shared read, as text rows.
+
+    The narrowed source is read once and staged as Parquet in the shared
+    folder; the five tables read the staged copy.
+    """
+    tables, _ = decompose(incidents(spark, tables_dir), INCIDENT_GRAPH, share="stage")
     return tables_as_strings(tables)
 
 

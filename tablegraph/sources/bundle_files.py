@@ -108,20 +108,24 @@ def _rel_type(name: Column, source_label: Column, target_label: Column) -> Colum
             .otherwise(name))
 
 
-def dataset_headers(files: DataFrame, dialect: str | CsvDialect = BACKSLASH) -> DataFrame:
+def dataset_headers(files: DataFrame, dialect: str | CsvDialect = BACKSLASH,
+                    datasets: int | None = None) -> DataFrame:
     """One row per readable dataset with its parsed header.
 
     Columns: root, dataset, kind, name, header_path, header (the line),
     header_fields, names, types, groups, id_pos, start_pos, end_pos,
     source_label, target_label, rel_type (edges: the directory name minus
     both labels, from the header's ``START_ID``/``END_ID`` groups).
+    ``datasets``, when known, bounds the number of datasets (it decides
+    whether the dataset list is broadcast).
     """
     d = as_dialect(dialect)
     ok = manifest(files).where(F.col("status") == "ok").select("root", "dataset")
     text = (file_layout(files, keep_content=True).where(F.col("role") == "header")
             .select("root", "dataset", "kind", "name", "path",
                     F.col("content").cast("string").alias("text")))
-    h = join_small(text, ok, ["root", "dataset"], bound=manifest(files))
+    bound = datasets if datasets is not None else manifest(files)
+    h = join_small(text, ok, ["root", "dataset"], bound=bound)
     line = F.try_element_at(d.records(F.col("text")), F.lit(1))
     h = h.select("root", "dataset", "kind", "name", F.col("path").alias("header_path"),
                  line.alias("header"))
@@ -145,7 +149,8 @@ def dataset_records(files: DataFrame, dialect: str | CsvDialect = BACKSLASH,
     field count are kept; filter on ``well_formed`` to load.
     """
     d = as_dialect(dialect)
-    heads = dataset_headers(files, d)
+    n_datasets = manifest(files).count()
+    heads = dataset_headers(files, d, n_datasets)
     if kind is not None:
         heads = heads.where(F.col("kind") == kind)
     if dataset is not None:
@@ -156,7 +161,7 @@ def dataset_records(files: DataFrame, dialect: str | CsvDialect = BACKSLASH,
     if dataset is not None:
         data = data.where(F.col("dataset") == dataset)
     data = data.select("path", "content", "root", "dataset")
-    joined = join_small(data, heads, ["root", "dataset"], bound=manifest(files))
+    joined = join_small(data, heads, ["root", "dataset"], bound=n_datasets)
     rec = joined.select(
         *[c for c in joined.columns if c not in ("content",)],
         F.explode(d.records(F.col("content").cast("string"))).alias("record"))
