@@ -84,8 +84,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("root", "label", "id", "component_label", "component_id"))
 
 
-# Vertex attributes carried through each PageRank step with the rank itself.
-_CARRIED = [("root", "string"), ("n", "bigint"), ("sink", "boolean"), ("old", "double")]
+# Vertex attributes carried through each PageRank step with the rank itself;
+# all fixed-width, so the step aggregates by hashing. ``rid`` stands for the
+# root: the least vertex id in it.
+_CARRIED = [("rid", "bigint"), ("n", "bigint"), ("sink", "boolean"), ("old", "double")]
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
@@ -99,7 +101,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     most about ``tol * damping / (1 - damping)`` relative.
     """
     v = _vertices(nodes)
-    n = v.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
+    n = v.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min("vid").alias("rid"))
     w, _ = materialize(_edges(edges, v).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")),
                        "edge_counts")
     outdeg = w.groupBy("src").agg(F.sum("m").alias("deg"))
@@ -110,26 +112,26 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     has_out = outdeg.select(F.col("src").alias("vid"), F.lit(False).alias("sink"))
     ranks, _ = materialize(
         v.join(n, "root").join(has_out, "vid", "left")
-        .select("root", "vid", "n", F.coalesce("sink", F.lit(True)).alias("sink"),
+        .select("rid", "vid", "n", F.coalesce("sink", F.lit(True)).alias("sink"),
                 (F.lit(1.0) / F.col("n")).alias("r")),
         "ranks")
     for _ in range(max_iter):
         msgs = (wn.join(ranks.select(F.col("vid").alias("src"), "r"), "src")
                 .select(F.col("dst").alias("vid"), (F.col("w") * F.col("r")).alias("c"),
                         *[F.lit(None).cast(t).alias(k) for k, t in _CARRIED]))
-        own = ranks.select("vid", F.lit(0.0).alias("c"), "root", "n", "sink",
+        own = ranks.select("vid", F.lit(0.0).alias("c"), "rid", "n", "sink",
                            F.col("r").alias("old"))
         gathered = (own.unionByName(msgs).groupBy("vid")
                     .agg(F.sum("c").alias("c"), *[F.max(k).alias(k) for k, _ in _CARRIED]))
-        sink_mass = (ranks.where(F.col("sink")).groupBy("root")
+        sink_mass = (ranks.where(F.col("sink")).groupBy("rid")
                      .agg(F.sum("r").alias("sink_mass")))
         new_r = ((1 - damping) / F.col("n")
                  + damping * (F.col("c") + F.coalesce("sink_mass", F.lit(0.0)) / F.col("n")))
-        step = (gathered.join(sink_mass, "root", "left")
-                .select("root", "vid", "n", "sink", new_r.alias("r"), F.col("old")))
+        step = (gathered.join(sink_mass, "rid", "left")
+                .select("rid", "vid", "n", "sink", new_r.alias("r"), F.col("old")))
         moved = F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("moved")
         new, m = materialize(step, "ranks", [moved])
-        ranks = new.select("root", "vid", "n", "sink", "r")
+        ranks = new.select("rid", "vid", "n", "sink", "r")
         if m["moved"] is None or m["moved"] <= tol:
             break
     return (v.join(ranks.select("vid", "r"), "vid")
