@@ -302,3 +302,47 @@ def incident_export_check(spark: SparkSession, tables_dir: str,
     tables, _ = decompose(src, INCIDENT_GRAPH)
     export_incident_graph(spark, src, root)
     return verify_written(tables, root)
+
+
+def annotated_case_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned Case nodes under their header names (``unique_key:ID(Case)``, ...)."""
+    from tablegraph.functions.headers import annotate_properties
+
+    return annotate_properties(node_table(incidents(spark, tables_dir), CASE), CASE.key,
+                               CASE.label)[0]
+
+
+def annotated_location_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned Case-AT->Location edges under ``:START_ID(Case)``, ``:END_ID(Location)``."""
+    from tablegraph.functions.headers import annotate_endpoints
+
+    edges = edge_table(with_location_id(incidents(spark, tables_dir)), AT)
+    return annotate_endpoints(edges, AT.source_label, AT.target_label)
+
+
+def read_case_nodes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Export the incident graph and load node_Case back by its header."""
+    from tablegraph.sources.bundle_files import read_nodes
+
+    root = root or fresh_dir(spark, "incident_graph")
+    export_incident_graph(spark, incidents(spark, tables_dir), root)
+    return read_nodes(spark, f"{root}/{CASE.dataset}", types={"unique_key": "bigint"})
+
+
+def read_location_edges(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Export the incident graph and load rel_Case_AT_Location back."""
+    from tablegraph.sources.bundle_files import read_edges
+
+    root = root or fresh_dir(spark, "incident_graph")
+    export_incident_graph(spark, incidents(spark, tables_dir), root)
+    return read_edges(spark, f"{root}/{AT.dataset}")
+
+
+def read_incident_graph(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Export the incident graph and load the whole bundle back as one graph;
+    returns its edges with both ends labelled."""
+    from tablegraph.sources.bundle_files import read_graph
+
+    root = root or fresh_dir(spark, "incident_graph")
+    export_incident_graph(spark, incidents(spark, tables_dir), root)
+    return read_graph(spark, root)[1]

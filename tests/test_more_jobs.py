@@ -151,3 +151,20 @@ def test_district_graph_counts(spark, small_dir):
     want = dict(duckdb.sql(q).fetchall())
     got = {r.dataset: r.rows for r in sg.district_graph_export(spark, small_dir).collect()}
     assert got == want
+
+
+def test_read_jobs_and_annotated_tables(spark, small_dir):
+    nodes = ig.case_nodes_dedup(spark, small_dir).withColumn(
+        "date", F.date_format(F.to_utc_timestamp("date", spark.conf.get(
+            "spark.sql.session.timeZone")), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
+    assert rows_of(ig.read_case_nodes(spark, small_dir)) == rows_of(nodes)
+    edges = ig.read_location_edges(spark, small_dir)
+    assert edges.count() == ig.case_location_edges_projected(spark, small_dir).where(
+        F.col("unique_key").isNotNull()).count()
+    whole = ig.read_incident_graph(spark, small_dir)
+    assert sorted(r.rel_type for r in whole.select("rel_type").distinct().collect()) == ["AT", "TYPE"]
+    annotated = ig.annotated_case_nodes(spark, small_dir)
+    assert annotated.columns == ["unique_key:ID(Case)", "case_number:String", "date:string",
+                                 "description:String", "year:Long"]
+    assert ig.annotated_location_edges(spark, small_dir).columns == [
+        ":START_ID(Case)", ":END_ID(Location)"]
