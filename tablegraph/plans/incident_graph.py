@@ -20,7 +20,7 @@ from tablegraph.operators.model import (decompose, distinct_nodes, drop_null_end
 from tablegraph.session import fresh_dir
 from tablegraph.sinks.bundle import write_edges, write_graph, write_nodes, written_table
 from tablegraph.sources.bundle_files import (dataset_headers, dataset_records, list_bundle_files,
-                                             manifest, typed_rows)
+                                             manifest, read_dataset, typed_rows)
 from tablegraph.sources.tables import INCIDENT_SCHEMA, read_table, scan_query
 from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec
 
@@ -155,9 +155,9 @@ def header_files(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 def read_back(spark: SparkSession, root: str, dataset: str,
               columns: list[tuple[str, str]]) -> DataFrame:
-    """Typed rows of one dataset written under ``root`` in this library's dialect."""
-    files = list_bundle_files(spark, f"{root}/{dataset}")
-    recs = dataset_records(files, RFC4180, dataset=dataset)
+    """Typed rows of one dataset written under ``root`` in this library's
+    dialect, read from its part files as streams."""
+    _, recs = read_dataset(spark, f"{root}/{dataset}", RFC4180)
     return typed_rows(recs, columns, keep=())
 
 

@@ -238,11 +238,10 @@ def read_nodes(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialect
     ``types`` names a Spark type for a column. Records with the wrong field
     count, or with a value that does not convert, are left out.
     """
-    d = as_dialect(dialect)
-    files, name, head = _one_header(spark, dataset_dir, d)
+    head, recs = read_dataset(spark, dataset_dir, dialect)
     types = types or {}
     cols = [(n, types.get(n, _spark_type(t))) for n, t in zip(head.names, head.types)]
-    return typed_rows(dataset_records(files, d, dataset=name), cols, keep=())
+    return typed_rows(recs, cols, keep=())
 
 
 def read_edges(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialect = "rfc4180",
@@ -253,10 +252,9 @@ def read_edges(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialect
     their header names, as text unless ``types`` says otherwise. The edge
     type is the directory name minus both labels named in the header.
     """
-    d = as_dialect(dialect)
-    files, name, head = _one_header(spark, dataset_dir, d)
+    head, recs = read_dataset(spark, dataset_dir, dialect)
     types = types or {}
-    recs = dataset_records(files, d, dataset=name).where(F.col("well_formed"))
+    recs = recs.where(F.col("well_formed"))
     props = [(i + 1, n) for i, (n, t) in enumerate(zip(head.names, head.types))
              if t not in ("START_ID", "END_ID")]
     return recs.select(
@@ -291,3 +289,57 @@ def read_graph(spark: SparkSession, root: str,
         "rel_type", F.col("source_label").alias("src_label"), F.col("start_id").alias("src"),
         F.col("target_label").alias("dst_label"), F.col("end_id").alias("dst"))
     return nodes, edges
+
+
+# A field value that marks null when reading with Spark's CSV source: an
+# unquoted empty field is null and '""' the empty string only if the null
+# marker is something else.
+_NULL_MARK = "\u0001"
+
+
+def read_parts(spark: SparkSession, paths: list[str], n_fields: int,
+               dialect: str | CsvDialect = "rfc4180") -> DataFrame:
+    """Records of headerless CSV parts as ``f1..fN`` text columns, streamed.
+
+    Spark's CSV source parses each file as a stream (quoted fields may span
+    lines), so no file is ever held whole in memory. A record whose field
+    count differs from ``n_fields`` is set aside: ``well_formed`` is false
+    and ``record`` holds its raw text.
+    """
+    d = as_dialect(dialect)
+    schema = ", ".join([f"f{i + 1} string" for i in range(n_fields)] + ["_bad string"])
+    df = (spark.read.schema(schema)
+          .option("header", "false").option("multiLine", "true").option("lineSep", "\n")
+          .option("quote", '"').option("escape", d.escape).option("encoding", "UTF-8")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+          .option("nullValue", _NULL_MARK).option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "_bad")
+          .csv(paths))
+    cols = [F.col(f"f{i + 1}") for i in range(n_fields)]
+    # The check reads every field, so the source always parses whole records
+    # (column pruning would otherwise skip the field count).
+    whole = F.length(F.concat_ws(",", *cols)) >= 0
+    return df.select(F.array(*cols).alias("fields"), F.col("_bad").alias("record"),
+                     (F.col("_bad").isNull() & whole).alias("well_formed"))
+
+
+def read_dataset(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialect = "rfc4180"):
+    """Header row and streamed records of one dataset directory.
+
+    Returns ``(header, records)``: the parsed header (names, types, groups,
+    positions, rel_type) and a records table with ``fields`` and
+    ``well_formed``, plus the header's ``types`` and ``names`` for typing.
+    """
+    d = as_dialect(dialect)
+    files, name, head = _one_header(spark, dataset_dir, d)
+    parts = [r.path for r in file_layout(files).where(
+        (F.col("role") == "data") & (F.col("dataset") == name)).select("path").collect()]
+    n = len(head.header_fields)
+    if not parts:
+        empty = spark.createDataFrame([], "fields array<string>, record string, well_formed boolean")
+        recs = empty
+    else:
+        recs = read_parts(spark, parts, n, d)
+    recs = recs.select("*", F.lit(head.names).cast("array<string>").alias("names"),
+                       F.lit(head.types).cast("array<string>").alias("types"))
+    return head, recs

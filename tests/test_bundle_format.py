@@ -277,3 +277,31 @@ def test_spec_rows_across_two_sources(spark):
     written = export_spec_graph(spark, specs, {"people": people, "cases": cases}, "g", new_root())
     assert sorted((w.dataset, w.rows) for w in written) == [
         ("node_Case", 3), ("node_Person", 2), ("rel_Case_BY_Person", 3)]
+
+
+@pytest.mark.parametrize("dialect", [RFC4180, BACKSLASH], ids=lambda d: d.name)
+def test_streamed_reader_round_trip(spark, dialect):
+    from tablegraph.sources.bundle_files import read_nodes
+
+    rows = [(i, v) for i, v in enumerate(AWKWARD)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    root = new_root()
+    write_nodes(df, NodeSpec("S", "k", ("v",)), root, dialect)
+    back = read_nodes(spark, f"{root}/node_S", dialect, types={"k": "int"})
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_streamed_reader_sets_aside_wrong_field_counts(spark):
+    from tablegraph.sources.bundle_files import read_dataset, read_edges
+
+    # a hand-written edge set with one short and one long record
+    root = new_root()
+    os.makedirs(f"{root}/rel_A_R_B/headers")
+    open(f"{root}/rel_A_R_B/headers/h.csv", "w").write(":START_ID(A),:END_ID(B),w\n")
+    open(f"{root}/rel_A_R_B/part-0.csv", "w").write('1,2,x\n3\n4,5,"y,z"\n6,7,8,9\n')
+    _, recs = read_dataset(spark, f"{root}/rel_A_R_B")
+    assert sorted((r.well_formed, r.record) for r in recs.collect()) == [
+        (False, "3"), (False, "6,7,8,9"), (True, None), (True, None)]
+    edges = read_edges(spark, f"{root}/rel_A_R_B")
+    assert edges.count() == 2
+    assert sorted(map(tuple, edges.select("src", "dst").collect())) == [("1", "2"), ("4", "5")]
