@@ -19,8 +19,8 @@ from tablegraph.operators.model import (decompose, distinct_nodes, drop_null_end
                                         project_nodes, tables_as_strings)
 from tablegraph.session import fresh_dir
 from tablegraph.sinks.bundle import write_edges, write_graph, write_nodes, written_table
-from tablegraph.sources.bundle_files import (dataset_headers, dataset_records, list_bundle_files,
-                                             manifest, read_dataset, typed_rows)
+from tablegraph.sources.bundle_files import (dataset_headers, list_bundle_files, manifest,
+                                             read_dataset, typed_rows)
 from tablegraph.sources.tables import INCIDENT_SCHEMA, read_table, scan_query
 from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec
 
@@ -177,10 +177,10 @@ def case_type_edge_parts(spark: SparkSession, tables_dir: str,
     """Write Case-TYPE->CaseType edges and read their ends back as text."""
     root = root or fresh_dir(spark, "case_type_edges")
     write_edges(edge_table(incidents(spark, tables_dir), TYPE), TYPE, root)
-    files = list_bundle_files(spark, f"{root}/{TYPE.dataset}")
-    recs = dataset_records(files, RFC4180, dataset=TYPE.dataset).where(F.col("well_formed"))
-    return recs.select(F.try_element_at("fields", F.col("start_pos")).alias("start_id"),
-                       F.try_element_at("fields", F.col("end_pos")).alias("end_id"))
+    head, recs = read_dataset(spark, f"{root}/{TYPE.dataset}", RFC4180)
+    return recs.where(F.col("well_formed")).select(
+        F.try_element_at("fields", F.lit(head.start_pos)).alias("start_id"),
+        F.try_element_at("fields", F.lit(head.end_pos)).alias("end_id"))
 
 
 LOCATION_TYPES = [("location_id", "string"), ("block", "string"), ("latitude", "double"),

@@ -16,7 +16,7 @@ from tablegraph.operators.model import dedup_by_key, drop_null_keys, edge_table,
 from tablegraph.plans.incident_graph import read_back
 from tablegraph.session import fresh_dir
 from tablegraph.sinks.bundle import write_edges, write_graph, write_nodes, written_table
-from tablegraph.sources.bundle_files import dataset_records, list_bundle_files
+from tablegraph.sources.bundle_files import read_dataset
 from tablegraph.sources.tables import read_table
 from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec
 
@@ -82,10 +82,10 @@ def supplier_part_edges(spark: SparkSession, tables_dir: str, root: str | None =
     """Export Supplier-SUPPLIES->Part edges and count the read-back edges per pair."""
     root = root or fresh_dir(spark, "supplier_part_edges")
     write_edges(edge_table(read_table(spark, tables_dir, "lineitem"), SUPPLIES), SUPPLIES, root)
-    files = list_bundle_files(spark, f"{root}/{SUPPLIES.dataset}")
-    recs = dataset_records(files, RFC4180, dataset=SUPPLIES.dataset).where(F.col("well_formed"))
-    ends = recs.select(F.try_element_at("fields", F.col("start_pos")).cast("bigint").alias("l_suppkey"),
-                       F.try_element_at("fields", F.col("end_pos")).cast("bigint").alias("l_partkey"))
+    head, recs = read_dataset(spark, f"{root}/{SUPPLIES.dataset}", RFC4180)
+    ends = recs.where(F.col("well_formed")).select(
+        F.try_element_at("fields", F.lit(head.start_pos)).cast("bigint").alias("l_suppkey"),
+        F.try_element_at("fields", F.lit(head.end_pos)).cast("bigint").alias("l_partkey"))
     return ends.groupBy("l_suppkey", "l_partkey").agg(F.count(F.lit(1)).alias("edges"))
 
 

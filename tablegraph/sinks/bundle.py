@@ -145,13 +145,13 @@ def verify_written(tables: dict[str, DataFrame], root: str,
     written but did not come back, ``extra`` rows came back but were not
     written. A lossless export has zeros in both.
     """
-    from tablegraph.sources.bundle_files import dataset_records, list_bundle_files, positional_rows
+    from tablegraph.sources.bundle_files import positional_rows, read_dataset
 
     spark = next(iter(tables.values())).sparkSession
-    files = list_bundle_files(spark, root)
     out = None
     for name, t in tables.items():
-        back = positional_rows(dataset_records(files, dialect, dataset=name), t.schema)
+        back = positional_rows(read_dataset(spark, f"{root.rstrip('/')}/{name}", dialect)[1],
+                               t.schema)
         counts = (t.select(F.lit(1).alias("side"), "*")
                   .unionByName(back.select(F.lit(2).alias("side"), "*")))
         cols = [c for c in counts.columns if c != "side"]
