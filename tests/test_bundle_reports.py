@@ -1,6 +1,6 @@
 """Bundle reports against a brute-force reading of the same files in Python.
 
-The reference reader here walks each file character by character, so it
+The reader here walks each file character by character, so it
 shares no code (and no regular expression) with the Spark jobs.
 """
 
