@@ -87,7 +87,8 @@ def test_nested_columns_are_refused_before_writing(spark):
 
 
 AWKWARD = ["a,b", 'say "hi"', "l1\nl2", "  pad  ", "", None, "c:\\x", "end,\\", "#c", '"', " ",
-           "a\r\nb", "a\rb", "naïve 東京", "\\", '\\"', "x\\", ",", '""']
+           "a\r\nb", "a\rb", "naïve 東京", "\\", '\\"', "x\\", ",", '""', "\r", "x\r", "\r\n",
+           "\t", "\n"]
 
 
 @pytest.mark.parametrize("dialect", [RFC4180, BACKSLASH], ids=lambda d: d.name)

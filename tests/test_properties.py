@@ -55,3 +55,26 @@ def test_write_then_read(spark, data):
     back = typed_rows(dataset_records(list_bundle_files(spark, root), RFC4180, dataset="node_N"),
                       [("k", "int"), ("v", "string"), ("f", "float")], keep=())
     assert rows(back) == rows(nodes)
+
+
+awkward_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(
+    list('a ,"\\\n\r\t#é東') + [" "]), max_size=12))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(awkward_text, min_size=1, max_size=15))
+def test_both_readers_return_written_text(spark, values):
+    from tablegraph.functions.csv_text import BACKSLASH
+    from tablegraph.sources.bundle_files import read_nodes
+
+    df = spark.createDataFrame(list(enumerate(values)), "k int, v string")
+    spec = NodeSpec("T", "k", ("v",))
+    for dialect in (RFC4180, BACKSLASH):
+        root = tempfile.mkdtemp(prefix="prop-")
+        write_nodes(df, spec, root, dialect)
+        streamed = read_nodes(spark, f"{root}/node_T", dialect, types={"k": "int"})
+        parsed = typed_rows(dataset_records(list_bundle_files(spark, root), dialect,
+                                            dataset="node_T"), [("k", "int"), ("v", "string")],
+                            keep=())
+        assert rows(streamed) == rows(df)
+        assert rows(parsed) == rows(df)
