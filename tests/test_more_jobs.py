@@ -168,3 +168,28 @@ def test_read_jobs_and_annotated_tables(spark, small_dir):
                                  "description:String", "year:Long"]
     assert ig.annotated_location_edges(spark, small_dir).columns == [
         ":START_ID(Case)", ":END_ID(Location)"]
+
+
+def test_late_rows_go_to_a_side_table(spark, odd_dir):
+    import tempfile
+
+    from tablegraph.plans import incident_checks as ic
+
+    out = tempfile.mkdtemp(prefix="split-")
+    late = ic.late_feed_rows(spark, odd_dir, out_dir=out)
+    in_time = spark.read.parquet(f"{out}/arrival=in_time")
+    feed = ic.incident_feed(spark, odd_dir)
+    assert late.count() + in_time.count() == feed.count()
+    assert late.count() > 0
+
+
+def test_upsert_rerun_gives_the_same_state(spark, odd_dir):
+    import tempfile
+
+    from tablegraph.plans import incident_checks as ic
+
+    state = tempfile.mkdtemp(prefix="state-")
+    first = rows_of(ic.incident_feed_upsert(spark, odd_dir, state_dir=state))
+    again = rows_of(ic.incident_feed_upsert(spark, odd_dir, state_dir=state))
+    assert first == again
+    assert len({r[0] for r in first}) == len(first)
