@@ -51,3 +51,21 @@ def test_no_python_in_plans(spark, mid_dir):
 def test_before_after_is_one_aggregation(spark, mid_dir):
     p = plan(ic.changed_case_nodes(spark, mid_dir))
     assert exchanges(p) == 1
+
+
+def test_bundle_reports_never_shuffle_file_contents(spark, mid_dir):
+    import re
+
+    for job in (br.dangling_edges, br.bundle_load_check, br.bundle_summary, br.bundle_case_nodes,
+                br.node_degrees, br.bundle_import_counts):
+        sections = re.split(r"\n\(\d+\) ", plan(job(spark, mid_dir)))
+        assert not [s for s in sections if s.startswith("Exchange") and "content" in s], \
+            job.__name__
+
+
+def test_no_cartesian_products(spark, mid_dir):
+    jobs = [ig.decompose_incidents, ic.location_property_conflicts, ic.blank_key_variants,
+            ic.heavy_hitter_blocks, br.isolated_nodes, br.bundle_load_check]
+    for job in jobs:
+        p = plan(job(spark, mid_dir))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
