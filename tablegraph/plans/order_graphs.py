@@ -15,7 +15,8 @@ from tablegraph.functions.csv_text import RFC4180
 from tablegraph.operators.model import dedup_by_key, drop_null_keys, edge_table, node_table
 from tablegraph.plans.incident_graph import read_back
 from tablegraph.session import fresh_dir
-from tablegraph.sinks.bundle import write_edges, write_graph, write_nodes, written_table
+from tablegraph.sinks.bundle import (write_edges, write_graph, write_nodes, write_tables,
+                                     written_table)
 from tablegraph.sources.bundle_files import read_dataset
 from tablegraph.sources.tables import read_table
 from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec
@@ -68,13 +69,13 @@ def lineitem_graph_export(spark: SparkSession, tables_dir: str,
     parts = read_table(spark, tables_dir, "part")
     suppliers = read_table(spark, tables_dir, "supplier")
     lines = read_table(spark, tables_dir, "lineitem")
-    written = [
-        write_nodes(node_table(orders, ORDER), ORDER, root),
-        write_nodes(node_table(parts, PART), PART, root),
-        write_nodes(node_table(suppliers, SUPPLIER), SUPPLIER, root),
-        write_edges(edge_table(lines, CONTAINS), CONTAINS, root),
-        write_edges(edge_table(lines, SUPPLIES), SUPPLIES, root),
-    ]
+    written = write_tables([
+        (node_table(orders, ORDER), ORDER),
+        (node_table(parts, PART), PART),
+        (node_table(suppliers, SUPPLIER), SUPPLIER),
+        (edge_table(lines, CONTAINS), CONTAINS),
+        (edge_table(lines, SUPPLIES), SUPPLIES),
+    ], root)
     return written_table(spark, written)
 
 

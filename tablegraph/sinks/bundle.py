@@ -15,6 +15,7 @@ therefore unfinished, and a rerun rewrites it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,13 +99,16 @@ def write_edges(edges: DataFrame, spec: EdgeSpec, root: str,
 def write_graph(source: DataFrame, graph: GraphSpec, root: str,
                 dialect: str | CsvDialect = RFC4180, keep: str = "min",
                 share: str = "none", existing: list[str] | None = None,
-                other_labels: tuple[str, ...] = (), **kw) -> list[Written]:
+                other_labels: tuple[str, ...] = (), parallel: int = 4,
+                **kw) -> list[Written]:
     """Export every dataset of ``graph`` cut from ``source`` under ``root``.
 
     Specs and column types are checked before any file is touched.
     ``existing`` lists dataset directories already under the root; if any
     of them is not produced by ``graph`` the export is refused, since the
     loader would import the stale dataset along with the new ones.
+    Up to ``parallel`` datasets are written at once (see
+    :func:`write_tables`); results keep the spec order.
     """
     if root is None:
         raise SpecError("a bundle root is required")
@@ -115,16 +119,36 @@ def write_graph(source: DataFrame, graph: GraphSpec, root: str,
     tables, shared = decompose(source, graph, keep=keep, share=share, other_labels=other_labels)
     for name, t in tables.items():
         check_writable(t, name)
-    out = []
+    pairs = ([(tables[n.dataset], n) for n in graph.nodes]
+             + [(tables[e.dataset], e) for e in graph.edges])
     try:
-        for n in graph.nodes:
-            out.append(write_nodes(tables[n.dataset], n, root, dialect, **kw))
-        for e in graph.edges:
-            out.append(write_edges(tables[e.dataset], e, root, dialect, **kw))
+        return write_tables(pairs, root, dialect, parallel, **kw)
     finally:
         if share == "persist":
             shared.unpersist()
-    return out
+
+
+def write_tables(pairs: list[tuple[DataFrame, NodeSpec | EdgeSpec]], root: str,
+                 dialect: str | CsvDialect = RFC4180, parallel: int = 4,
+                 **kw) -> list[Written]:
+    """Write cleaned node and edge tables, each with its spec, under ``root``.
+
+    Up to ``parallel`` datasets are written at once from driver threads, so
+    small datasets do not leave the cluster idle between jobs; each dataset
+    still writes its rows before its header. Results keep the input order.
+    """
+    def one(table: DataFrame, spec: NodeSpec | EdgeSpec) -> Written:
+        if isinstance(spec, NodeSpec):
+            return write_nodes(table, spec, root, dialect, **kw)
+        return write_edges(table, spec, root, dialect, **kw)
+
+    for table, spec in pairs:
+        check_writable(table, spec.dataset)
+    if parallel <= 1:
+        return [one(t, s) for t, s in pairs]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(one, t, s) for t, s in pairs]
+        return [f.result() for f in futures]
 
 
 def written_table(spark: SparkSession, written: list[Written]) -> DataFrame:
