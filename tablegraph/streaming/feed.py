@@ -26,7 +26,7 @@ from tablegraph.session import path_kind
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = 64) -> DataFrame:
     """The feed's Parquet files as a stream, a bounded number per micro-batch.
 
     A folder is streamed as is; a single file is streamed from its parent
