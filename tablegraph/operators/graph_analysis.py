@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.session import materialize
+from tablegraph.session import discard, materialize
 
 
 def _vertices(nodes: DataFrame) -> DataFrame:
@@ -47,40 +47,52 @@ def _by_source(edges: DataFrame) -> DataFrame:
     return edges.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Weakly connected components: each vertex with the least (label, id)
-    of its component. Isolated vertices are their own component.
+def component_labels(links: DataFrame) -> DataFrame:
+    """``(vid, comp)`` for every end of ``links(src, dst)``: the least vertex
+    id reachable from it. Links are undirected; repeats and loops are fine.
 
-    Min-label propagation over undirected edges until no label changes;
-    each round also jumps every label to its label's label, which shortens
-    long chains.
+    Alternating star contraction: the large-star step hangs every larger
+    neighbour of a vertex on the vertex's least neighbour, the small-star
+    step does the same for the smaller ones. The number of steps grows with
+    the logarithm of the vertex count, also on long chains, and the link
+    table never grows. Least neighbours come from an aggregation with a
+    map-side partial step and are joined back, so a hub's links are spread
+    over tasks by adaptive execution.
     """
-    v = _vertices(nodes)
-    e = _edges(edges, v).where(F.col("src") != F.col("dst"))
-    und, _ = materialize(
-        e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"),
-                                                    F.col("src").alias("dst"))).distinct(),
-        "undirected_edges")
-    und = _by_source(und)
-    labels = v.select("vid", F.col("vid").alias("comp"))
-    while True:
-        from_nbrs = (und.join(labels.withColumnRenamed("vid", "src"), "src")
-                     .groupBy(F.col("dst").alias("vid")).agg(F.min("comp").alias("nbr")))
-        step = (labels.join(from_nbrs, "vid", "left")
-                .select("vid", F.col("comp").alias("old"),
-                        F.least("comp", F.coalesce("nbr", "comp")).alias("comp")))
-        jump = (step.join(step.select(F.col("vid").alias("comp"), F.col("comp").alias("comp2")),
-                          "comp", "left")
-                .select("vid", "old", F.least("comp", F.coalesce("comp2", "comp")).alias("comp")))
-        new, m = materialize(jump.select("vid", "comp", "old"), "components",
-                             [F.sum((F.col("comp") != F.col("old")).cast("long")).alias("changed")])
-        labels = new.select("vid", "comp")
-        if not m["changed"]:
+    ends = links.where("src <> dst").select(F.greatest("src", "dst").alias("hi"),
+                                            F.least("src", "dst").alias("lo"))
+    state = [F.count(F.lit(1)).alias("n"),
+             F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("digest")]
+    links, seen = materialize(ends.distinct(), "component_links", state)
+    while seen["n"]:
+        both = (links.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+                .unionByName(links.select(F.col("lo").alias("u"), F.col("hi").alias("v"))))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (both.where("v > u").join(least, "u")
+                 .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct())
+        root = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = (large.join(root, "hi").where("lo > m")
+                 .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+                 .unionByName(root.select("hi", F.col("m").alias("lo"))).distinct())
+        before = links
+        links, now = materialize(small, "component_links", state)
+        discard(before)
+        if now == seen:
             break
-    und.unpersist()
+        seen = now
+    roots = links.select(F.col("lo").alias("vid"), F.col("lo").alias("comp")).distinct()
+    return links.select(F.col("hi").alias("vid"), F.col("lo").alias("comp")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Weakly connected components: each vertex with the least (label, id)
+    of its component. Isolated vertices are their own component."""
+    v = _vertices(nodes)
+    labels = component_labels(_edges(edges, v).select("src", "dst"))
     heads = v.select(F.col("vid").alias("comp"), F.col("label").alias("component_label"),
                      F.col("id").alias("component_id"))
-    return (v.join(labels, "vid").join(heads, "comp")
+    return (v.join(labels, "vid", "left")
+            .withColumn("comp", F.coalesce("comp", "vid")).join(heads, "comp")
             .select("root", "label", "id", "component_label", "component_id"))
 
 

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Folders written by ``materialize`` in this process.
+_made: set[str] = set()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
@@ -66,4 +69,18 @@ def materialize(df, name: str, metrics=None):
         obs = Observation()
         df = df.observe(obs, *metrics)
     df.write.parquet(path)
-    return spark.read.parquet(path), (obs.get if obs is not None else None)
+    _made.add(path)
+    table = spark.read.parquet(path)
+    table.materialized_path = path
+    return table, (obs.get if obs is not None else None)
+
+
+def discard(table) -> None:
+    """Delete the files of a table that ``materialize`` wrote in this process
+    and nothing reads any more. Any other table is left alone."""
+    path = getattr(table, "materialized_path", None)
+    if path in _made:
+        _made.remove(path)
+        jvm = table.sparkSession.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
