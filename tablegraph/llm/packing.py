@@ -17,15 +17,16 @@ from __future__ import annotations
 
 import os
 import re
+from base64 import b64decode
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablegraph.session import materialize
 
@@ -35,6 +36,8 @@ EPOCHS = 2
 GENERATIONS = 12
 POPULATION = 4
 _CACHE = 1_000_000  # words whose ids a worker remembers
+# How byte-level vocabularies split a text before merging bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 
 
@@ -47,16 +50,20 @@ class WordIds(dict):
     remembered. Texts with other white space are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, ranks: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        pairs = (line.split() for line in ranks.splitlines())
+        self.encoding = tiktoken.Encoding(
+            "words", pat_str=WORDS, special_tokens={},
+            mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs})
+        self.marks = {m: self._encode(m) for m in ".,"}
 
     def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1] in self.marks and word[-2:-1].isalpha():  # always a token of its own
+            return self[word[:-1]] + self.marks[word[-1]]
         ids = self[word] = self._encode(word if word[0] == "\n" else " " + word)
         return ids
 
@@ -70,11 +77,11 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> WordIds:
-    return WordIds(tokenizer_json)
+def _word_ids(ranks: str) -> WordIds:
+    return WordIds(ranks)
 
 
-def cut_documents(docs: DataFrame, tokenizer_json: str, length: int = 2048,
+def cut_documents(docs: DataFrame, ranks: str, length: int = 2048,
                   end_id: int = 0) -> DataFrame:
     """The documents as pieces of at most ``length`` tokens, written once:
     ``piece_id`` (unique), ``doc_id``, ``piece`` (from 0), ``start`` (tokens
@@ -87,7 +94,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, length: int = 2048,
     names = ["doc_id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer_json)
+        words = _word_ids(ranks)
         end = np.array([end_id], "<u4").tobytes()
         for b in batches:
             rows = []
@@ -240,9 +247,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's JSON; by default that of the 50k byte-level vocabulary in
-    the folder ``TOKENIZER_DIR`` names. Read once, where the job is started."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """A vocabulary's ranks; by default those of the 50k byte-level vocabulary
+    in the folder ``TOKENIZER_DIR`` names. Read once, where the job is started."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, encoding="utf-8") as f:
         return f.read()
 

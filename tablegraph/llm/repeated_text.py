@@ -11,7 +11,8 @@ run of windows around one anchor. Anchors that occur once in
 the corpus settle nearly all runs: their windows are unique. Runs that are
 equal as a whole are settled by a hash of their bytes. Only runs that share
 an anchor but differ are looked at window by window, each distinct run once,
-however many copies it has.
+however many copies it has: those around one anchor are sorted together in one
+task, or, if they are many, counted by a distributed aggregation.
 
 All groupings aggregate before they shuffle, so a passage that a third of all
 texts share is reduced in every task first.
@@ -29,10 +30,11 @@ from pyspark.sql import functions as F
 from tablegraph.session import materialize
 
 LENGTH = 200
+CROWD = 256  # runs around one anchor that are still compared in one task
 _PLACE_BITS = 20
 _BLOCK = 1 << _PLACE_BITS  # bytes hashed at once
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_ROWS = "id long, hash long, anchor long, content long, start long, windows long"
+_ROWS = "key long, anchor long, content long, start long, windows long"
 
 
 class _Hasher:
@@ -99,16 +101,15 @@ def _find_runs(length: int):
     """All runs of all texts. Short texts are hashed together, long ones in
     overlapping blocks."""
     def blocks(batch):
-        ids, hashes = batch.column("id").to_numpy(), batch.column("hash").to_numpy()
         parts, size = [], 0
-        for i, h, value in zip(ids, hashes, batch.column("text").cast(pa.binary())):
+        for key, value in zip(batch.column("key").to_pylist(), batch.column("text").cast(pa.binary())):
             text = value.as_py()
             for begin in range(0, len(text) - length + 1, _BLOCK - length + 1):
                 part = text[begin:begin + _BLOCK]
                 if size + len(part) > _BLOCK:
                     yield parts
                     parts, size = [], 0
-                parts.append((i, h, begin, part))
+                parts.append((key, begin, part))
                 size += len(part)
         if parts:
             yield parts
@@ -116,38 +117,103 @@ def _find_runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for parts in blocks(b):
-                data = np.frombuffer(b"".join(p[3] for p in parts), np.uint8)
-                ends = np.cumsum([len(p[3]) for p in parts])
-                begins = ends - [len(p[3]) for p in parts]
+                data = np.frombuffer(b"".join(p[2] for p in parts), np.uint8)
+                ends = np.cumsum([len(p[2]) for p in parts])
+                begins = ends - [len(p[2]) for p in parts]
                 valid = np.ones(len(data), bool)
                 for e in ends:
                     valid[e - length + 1:e] = False
                 starts, sizes, anchors, content = _runs(data, valid, length)
                 own = np.searchsorted(ends, starts, "right")
-                ids, hashes, offsets = (np.array([p[k] for p in parts], np.int64) for k in range(3))
+                keys, offsets = (np.array([p[k] for p in parts], np.int64) for k in range(2))
                 yield pa.record_batch(
-                    [pa.array(x) for x in (ids[own], hashes[own], anchors, content,
+                    [pa.array(x) for x in (keys[own], anchors, content,
                                            starts - begins[own] + offsets[own], sizes)],
-                    ["id", "hash", "anchor", "content", "start", "windows"])
+                    ["key", "anchor", "content", "start", "windows"])
     return run
 
 
-def _hash_windows(length: int):
-    """Two hashes of every window of the runs listed beside each text."""
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, which is then shuffled at less than half its size."""
+    for b in batches:
+        packed = [pa.compress(t.as_py(), "zstd", asbytes=True)
+                  for t in b.column("text").cast(pa.binary())]
+        yield pa.record_batch([b.column("doc_id"), b.column("key"), b.column("size"),
+                               pa.array(packed, pa.binary())], ["doc_id", "key", "size", "packed"])
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    for packed, size in zip(batch.column("packed"), batch.column("size").to_pylist()):
+        yield pa.decompress(packed.as_py(), size, "zstd", asbytes=True) if size else b""
+
+
+def _cut_runs(length: int):
+    """The bytes of the runs listed beside each text; for runs of crowded
+    anchors instead two hashes of each of their windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for text, runs in zip(b.column("text").cast(pa.binary()), b.column("runs").to_pylist()):
-                text, out = text.as_py(), []
+            cut, windows = [], []
+            for text, runs in zip(_texts(b), b.column("runs").to_pylist()):
                 for r in runs:
-                    n = r["windows"]
-                    data = np.frombuffer(text, np.uint8, n + length - 1, r["start"])
-                    at = np.arange(n)
-                    names = [h.between(h.sums(data), at, at + length).view(np.int64)
-                             for h in (_hasher(0), _hasher(1))]
-                    out.append([*names, np.full(n, r["anchor"]), np.full(n, r["content"]), at,
-                                np.full(n, r["copies"])])
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                      ["name", "name2", "anchor", "content", "at", "copies"])
+                    n, own = r["windows"], (r["anchor"], r["content"], r["copies"])
+                    data = text[r["start"]:r["start"] + n + length - 1]
+                    if not r["crowded"]:
+                        cut.append((*own, data))
+                        continue
+                    at, data = np.arange(n), np.frombuffer(data, np.uint8)
+                    windows.append([*(np.full(n, x) for x in own), at,
+                                    *(h.between(h.sums(data), at, at + length).view(np.int64)
+                                      for h in (_hasher(0), _hasher(1)))])
+            if cut:
+                yield pa.record_batch([*(pa.array(c) for c in zip(*cut)),
+                                       *[pa.nulls(len(cut), pa.int64())] * 3], names)
+            if windows:
+                columns = [pa.array(np.concatenate(c)) for c in zip(*windows)]
+                yield pa.record_batch([*columns[:3], pa.nulls(len(columns[0]), pa.binary()),
+                                       *columns[3:]], names)
+
+    names = ["anchor", "content", "copies", "data", "at", "name", "name2"]
+    return run
+
+
+def _find_repeats(length: int):
+    """Sort the windows of the runs around each anchor and report those that
+    occur more than once, as ranges. Rows come sorted by anchor."""
+    def whole_anchors(batches):
+        rows, size = [], 0
+        for b in batches:
+            for r in zip(*(b.column(c).to_pylist() for c in ("anchor", "content", "copies", "data"))):
+                if size > _BLOCK // 2 and r[0] != rows[-1][0]:
+                    yield rows
+                    rows, size = [], 0
+                rows.append(r)
+                size += len(r[3])
+        if rows:
+            yield rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = _hasher(0)
+        for rows in whole_anchors(batches):
+            anchors, contents, copies = (np.array([r[k] for r in rows], np.int64) for k in range(3))
+            data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
+            sizes = np.array([len(r[3]) for r in rows])
+            begins = np.cumsum(sizes) - sizes
+            own = np.repeat(np.arange(len(rows)), sizes - (length - 1))
+            counts = sizes - (length - 1)
+            at = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = begins[own] + at
+            names = hasher.between(hasher.sums(data), start, start + length)
+            _, which = np.unique(names, return_inverse=True)
+            again = np.bincount(which, copies[own])[which] > 1
+            own, at = own[again], at[again]
+            if not len(own):
+                continue
+            new = np.ones(len(own), bool)
+            new[1:] = (np.diff(own) > 0) | (np.diff(at) > 1)
+            first = np.flatnonzero(new)
+            yield pa.record_batch([pa.array(x) for x in (
+                anchors[own[first]], contents[own[first]], at[first],
+                np.diff(np.append(first, len(own))))], ["anchor", "content", "offset", "windows"])
     return run
 
 
@@ -156,8 +222,8 @@ def _remove(length: int, spans_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             kept, spans = [], []
-            for value, found in zip(b.column("text").cast(pa.binary()), b.column("found")):
-                text, own = value.as_py(), []
+            for text, found in zip(_texts(b), b.column("found")):
+                own = []
                 for r in sorted((r["start"], r["windows"]) for r in found.as_py() or ()):
                     begin, end = r[0], r[0] + r[1] + length - 1
                     if own and begin <= own[-1][1]:
@@ -182,9 +248,8 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    docs = docs.select("*", F.coalesce("doc_id", F.lit(-1)).alias("id"),
-                       F.xxhash64("text").alias("hash"))
-    runs = docs.select("id", "hash", "text").mapInArrow(_find_runs(length), _ROWS)
+    docs = docs.select("*", F.xxhash64("doc_id", "text").alias("key"))
+    runs = docs.select("key", "text").mapInArrow(_find_runs(length), _ROWS)
     anchors, _ = materialize(
         runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
                                    F.max("content").alias("high"))
@@ -192,31 +257,46 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "repeated_anchors")
     shared, _ = materialize(runs.join(anchors, "anchor"), "shared_runs")
 
-    # Runs that differ: hash the windows of one copy of each.
-    place = F.struct("id", "hash", "start", "windows")
-    distinct = (shared.where("differ").groupBy("anchor", "content")
-                .agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("copies")))
-    listed = (distinct.select(F.col("at.id").alias("id"), F.col("at.hash").alias("hash"),
-                              F.struct("at.start", "at.windows", "anchor", "content", "copies")
-                              .alias("run"))
-              .groupBy("id", "hash").agg(F.collect_list("run").alias("runs")))
-    # Rows with the same id and text are one here: their runs are counted in copies.
-    texts = docs.select("id", "hash", "text").join(listed, ["id", "hash"]) \
-        .dropDuplicates(["id", "hash"]).select("text", "runs")
-    windows, _ = materialize(texts.mapInArrow(
-        _hash_windows(length), "name long, name2 long, anchor long, content long, at long, copies long"),
-        "windows")
+    # Runs that differ: compare the windows of one copy of each.
+    distinct, _ = materialize(
+        shared.where("differ").groupBy("anchor", "content")
+        .agg(F.min(F.struct("key", "start", "windows")).alias("at"), F.count(F.lit(1)).alias("copies")),
+        "distinct_runs")
+    crowds = (distinct.groupBy("anchor").count().where(F.col("count") > CROWD)
+              .select("anchor", F.lit(True).alias("crowded")))
+    listed = (distinct.join(crowds, "anchor", "left")
+              .groupBy("at.key").agg(F.collect_list(F.struct(
+                  "at.start", "at.windows", "anchor", "content", "copies",
+                  F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("runs")))
+    packed = docs.select("doc_id", "key", F.octet_length("text").alias("size"), "text").mapInArrow(
+        _pack, "doc_id long, key long, size int, packed binary")
+    # Rows with the same id and text are one here: copies counts them all.
+    cut, _ = materialize(
+        packed.join(listed, "key").dropDuplicates(["key"]).select("size", "packed", "runs")
+        .mapInArrow(_cut_runs(length), "anchor long, content long, copies long, data binary, "
+                                       "at long, name long, name2 long"), "runs_to_compare")
+    ranges = "anchor long, content long, offset long, windows long"
+    alone = (cut.where("data is not null").select("anchor", "content", "copies", "data")
+             .repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_find_repeats(length), ranges))
+    windows = cut.where("data is null")
     repeated = (windows.groupBy("name", "name2").agg(F.sum("copies").alias("n"))
                 .where("n > 1").select("name", "name2"))
-    offsets = (windows.join(repeated, ["name", "name2"])
-               .groupBy("anchor", "content").agg(F.collect_list("at").alias("offsets")))
-
-    partly = (shared.where("differ").join(offsets, ["anchor", "content"])
-              .select("id", "hash", F.explode("offsets").alias("offset"), "start")
-              .select("id", "hash", (F.col("start") + F.col("offset")).alias("start"),
-                      F.lit(1).cast("long").alias("windows")))
-    found = (shared.where("not differ").select("id", "hash", "start", "windows").unionByName(partly)
-             .groupBy("id", "hash").agg(F.collect_list(F.struct("start", "windows")).alias("found")))
+    crowded = (windows.join(repeated, ["name", "name2"])
+               .select("anchor", "content", F.col("at").alias("offset"),
+                       F.lit(1).cast("long").alias("windows")))
+
+    # One row per run from here on, with the ranges of its repeated windows.
+    within = (alone.unionByName(crowded).groupBy("anchor", "content")
+              .agg(F.collect_list(F.struct("offset", "windows")).alias("ranges")))
+    partly = (shared.where("differ").select("key", "anchor", "content", "start")
+              .join(within, ["anchor", "content"])
+              .select("key", F.transform("ranges", lambda r: F.struct(
+                  (F.col("start") + r["offset"]).alias("start"), r["windows"].alias("windows")))
+                  .alias("ranges")))
+    entire = shared.where("not differ").select("key", F.array(F.struct("start", "windows")).alias("ranges"))
+    found = (entire.unionByName(partly).groupBy("key")
+             .agg(F.flatten(F.collect_list("ranges")).alias("found")))
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return docs.join(found, ["id", "hash"], "left").select("doc_id", "text", "found").mapInArrow(
+    return packed.join(found, "key", "left").select("doc_id", "size", "packed", "found").mapInArrow(
         _remove(length, spans), "doc_id long, kept binary, spans array<struct<start:long,end:long>>")

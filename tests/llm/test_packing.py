@@ -1,5 +1,7 @@
 """Packing: exact round trip of the token ids, gapless sequences, few of them."""
 
+import os
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -17,7 +19,7 @@ def test_ids_come_back_and_sequences_are_gapless(spark, monkeypatch):
                                  "doc_id long, text string").selectExpr("*", "9 as piece", "9 as ids")
     rows = packing.pack_documents(docs, length=128).collect()
 
-    tok = Tokenizer.from_str(packing.read_tokenizer())
+    tok = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tok.encode_special_tokens = True
     want = [tok.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
     for i, ids in list(enumerate(want))[1:]:

@@ -3,6 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tablegraph.llm import repeated_text
 
 
@@ -20,7 +24,9 @@ def slow_kept(texts, length):
     return kept
 
 
-def test_kept_bytes_equal_window_table(spark):
+@pytest.mark.parametrize("crowd", [2, 256])
+def test_kept_bytes_equal_window_table(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     rng = random.Random(8)  # invented letters with shared passages put in
     def letters(n):
         return "".join(rng.choices("abcdé \n", k=n))
@@ -30,7 +36,7 @@ def test_kept_bytes_equal_window_table(spark):
     texts += [None, "", "a" * 500, "ab" * 90, texts[0], texts[1] + "x", letters(29), letters(31)]
     rows = list(enumerate(texts)) + [(5, texts[5]), (None, texts[7])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
-        "*", "1 as id", "2 as hash", "3 as start")
+        "*", "1 as key", "2 as size", "3 as start")
     for length in (30, 41):
         want = slow_kept([t for _, t in rows], length)
         got = repeated_text.remove_repeated_text(docs, length).collect()
@@ -44,15 +50,13 @@ def test_long_texts_are_hashed_in_blocks(spark, monkeypatch):
     texts = [base, "x" + base[1200:4000], base[:10]]
     monkeypatch.setattr(repeated_text, "_BLOCK", 1000)
     find = repeated_text._find_runs(50)
-    import numpy as np
-    import pyarrow as pa
-    batch = pa.record_batch([pa.array(np.arange(3)), pa.array(np.arange(3)), pa.array(texts)],
-                            ["id", "hash", "text"])
+    batch = pa.record_batch([pa.array(np.arange(3)), pa.array(texts)],
+                            ["key", "text"])
     windows = Counter()
     for out in find(iter([batch])):
         for r in out.to_pylist():
             for k in range(r["windows"]):
-                windows[r["id"], r["start"] + k] += 1
+                windows[r["key"], r["start"] + k] += 1
     assert windows == Counter({(i, k): 1 for i, t in enumerate(texts) for k in range(len(t) - 49)})
 
 
