@@ -8,14 +8,13 @@ aggregate plain longs. Every iteration writes its result as a table in the
 session's shared checkpoint folder, which cuts the growing lineage, lets a
 lost executor's work be recomputed from the last table, and measures
 convergence in the same job (an observed metric), so one job runs per
-iteration. The edge table is hash-partitioned by its source vertex once and
-kept (memory, then disk), so each step shuffles only vertex values to the
-edges, never the edges themselves.
+iteration; the table it replaces is then deleted. Edges are joined to vertex
+values by plain joins, so that adaptive execution can split the edges of a
+vertex that has very many.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +40,6 @@ def _edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
             .select("root", "src", "dst"))
 
 
-def _by_source(edges: DataFrame) -> DataFrame:
-    """Edges partitioned by ``src`` and kept for all iterations."""
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def component_labels(links: DataFrame) -> DataFrame:
     """``(vid, comp)`` for every end of ``links(src, dst)``: the least vertex
     id reachable from it. Links are undirected; repeats and loops are fine.
@@ -120,13 +113,13 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     wn, _ = materialize(w.join(outdeg, "src").select("src", "dst",
                                                      (F.col("m") / F.col("deg")).alias("w")),
                         "rank_weights")
-    wn = _by_source(wn)
     has_out = outdeg.select(F.col("src").alias("vid"), F.lit(False).alias("sink"))
     ranks, _ = materialize(
         v.join(n, "root").join(has_out, "vid", "left")
         .select("rid", "vid", "n", F.coalesce("sink", F.lit(True)).alias("sink"),
                 (F.lit(1.0) / F.col("n")).alias("r")),
         "ranks")
+    written = ranks
     for _ in range(max_iter):
         msgs = (wn.join(ranks.select(F.col("vid").alias("src"), "r"), "src")
                 .select(F.col("dst").alias("vid"), (F.col("w") * F.col("r")).alias("c"),
@@ -143,8 +136,12 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                 .select("rid", "vid", "n", "sink", new_r.alias("r"), F.col("old")))
         moved = F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("moved")
         new, m = materialize(step, "ranks", [moved])
-        ranks = new.select("rid", "vid", "n", "sink", "r")
+        discard(written)
+        written, ranks = new, new.select("rid", "vid", "n", "sink", "r")
         if m["moved"] is None or m["moved"] <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank moved by {m['moved']:.2g} after {max_iter} steps; "
+                           "allow more steps or a larger tolerance")
     return (v.join(ranks.select("vid", "r"), "vid")
             .select("root", "label", "id", F.col("r").alias("score")))

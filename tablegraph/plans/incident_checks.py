@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablegraph.operators.quality import (blank_variants, hash_collisions, heavy_hitters,
                                           key_conflicts, property_conflicts, repeated_rows)
@@ -100,7 +101,9 @@ def late_feed_rows(spark: SparkSession, tables_dir: str, delay: str = "1 day",
     flagged = flagged.withColumn("arrival", F.when(F.col("late"), "late").otherwise("in_time"))
     (flagged.drop("late", "watermark").write.mode("overwrite").partitionBy("arrival")
      .parquet(out_dir))
-    late = spark.read.schema(FEED_SCHEMA).parquet(f"{out_dir}/arrival=late")
+    # Read by the partition column: without late rows there is no such folder.
+    split = spark.read.schema(T.StructType([*FEED_SCHEMA.fields, T.StructField("arrival", T.StringType())]))
+    late = split.parquet(out_dir).where(F.col("arrival") == "late")
     return late.select("unique_key", "updated_on", "ingested_at")
 
 

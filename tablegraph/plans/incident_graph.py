@@ -18,7 +18,7 @@ from tablegraph.operators.model import (decompose, distinct_nodes, drop_null_end
                                         drop_null_keys, edge_table, node_table, project_edges,
                                         project_nodes, tables_as_strings)
 from tablegraph.session import fresh_dir
-from tablegraph.sinks.bundle import write_edges, write_graph, write_nodes, written_table
+from tablegraph.sinks.bundle import write_edges, write_graph, write_tables, written_table
 from tablegraph.sources.bundle_files import (dataset_headers, list_bundle_files, manifest,
                                              read_dataset, typed_rows)
 from tablegraph.sources.tables import INCIDENT_SCHEMA, read_table, scan_query
@@ -131,15 +131,15 @@ def incident_graph_export(spark: SparkSession, tables_dir: str,
 
 
 def case_node_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The one-line header of node_Case, from the schema alone."""
-    nodes = project_nodes(incidents(spark, tables_dir), CASE.key, CASE.properties)
+    """The one-line header of node_Case, from the table's own schema."""
+    nodes = project_nodes(read_table(spark, tables_dir, "incidents"), CASE.key, CASE.properties)
     line = ",".join(node_header_fields(nodes.schema, CASE.key, CASE.label))
     return spark.createDataFrame([(line,)], "header string")
 
 
 def incident_column_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importer header name and type of every incident column."""
-    return column_annotations(incidents(spark, tables_dir), CASE.key, CASE.label)
+    return column_annotations(read_table(spark, tables_dir, "incidents"), CASE.key, CASE.label)
 
 
 def header_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -168,7 +168,7 @@ CASE_TYPES = [("unique_key", "bigint"), ("case_number", "string"), ("date", "tim
 def case_node_parts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write cleaned Case nodes as CSV parts and return what the files hold."""
     root = root or fresh_dir(spark, "case_nodes")
-    write_nodes(node_table(incidents(spark, tables_dir), CASE), CASE, root)
+    write_tables([(node_table(incidents(spark, tables_dir), CASE), CASE)], root)
     return read_back(spark, root, CASE.dataset, CASE_TYPES)
 
 
@@ -191,7 +191,7 @@ LOCATION_TYPES = [("location_id", "string"), ("block", "string"), ("latitude", "
 def incident_roundtrip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write Location nodes and read them back through their header."""
     root = root or fresh_dir(spark, "locations")
-    write_nodes(node_table(incidents(spark, tables_dir), LOCATION), LOCATION, root)
+    write_tables([(node_table(incidents(spark, tables_dir), LOCATION), LOCATION)], root)
     return read_back(spark, root, LOCATION.dataset, LOCATION_TYPES)
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import RFC4180
-from tablegraph.operators.model import dedup_by_key, drop_null_keys, edge_table, node_table
+from tablegraph.operators.model import dedup_by_key, drop_null_keys, edge_table, node_table, project_nodes
 from tablegraph.plans.incident_graph import read_back
 from tablegraph.session import fresh_dir
-from tablegraph.sinks.bundle import (write_edges, write_graph, write_nodes, write_tables,
+from tablegraph.sinks.bundle import (write_edges, write_graph, write_tables,
                                      written_table)
 from tablegraph.sources.bundle_files import read_dataset
 from tablegraph.sources.tables import read_table
@@ -106,7 +106,9 @@ def documents_csv_roundtrip(spark: SparkSession, tables_dir: str,
                             root: str | None = None) -> DataFrame:
     """Export documents as Document nodes and read them back by their header."""
     root = root or fresh_dir(spark, "documents")
-    write_nodes(node_table(read_table(spark, tables_dir, "documents"), DOCUMENT), DOCUMENT, root)
+    # Document ids are unique, so the text needs no deduplication.
+    docs = project_nodes(read_table(spark, tables_dir, "documents"), DOCUMENT.key, DOCUMENT.properties)
+    write_tables([(docs, DOCUMENT)], root)
     cols = [("doc_id", "bigint"), ("text", "string"), ("lang", "string"), ("source", "string"),
             ("n_chars", "bigint")]
     return read_back(spark, root, DOCUMENT.dataset, cols)
@@ -116,7 +118,7 @@ def events_csv_roundtrip(spark: SparkSession, tables_dir: str,
                          root: str | None = None) -> DataFrame:
     """Export events as Event nodes (one per id) and read them back typed."""
     root = root or fresh_dir(spark, "events")
-    write_nodes(node_table(read_table(spark, tables_dir, "events"), EVENT), EVENT, root)
+    write_tables([(node_table(read_table(spark, tables_dir, "events"), EVENT), EVENT)], root)
     cols = [("event_id", "bigint"), ("ts", "timestamp_ntz"), ("user_id", "bigint"),
             ("event_type", "string"), ("value", "double"), ("props", "string")]
     return read_back(spark, root, EVENT.dataset, cols)

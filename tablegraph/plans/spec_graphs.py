@@ -163,7 +163,7 @@ def export_spec_graph(spark: SparkSession, specs: DataFrame, tables: dict[str, D
     labels = tuple(n.label for g in graphs.values() for n in g.nodes)
     written = []
     for table, g in graphs.items():
-        written += write_graph(tables[table], g, root, other_labels=labels)
+        written += write_graph(tables[table], g, root, existing=[], other_labels=labels)
     return written
 
 

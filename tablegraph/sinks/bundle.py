@@ -16,15 +16,16 @@ therefore unfinished, and a rerun rewrites it.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import RFC4180, CsvDialect, dialect as as_dialect
 from tablegraph.functions.headers import check_writable, edge_header_fields, node_header_fields
-from tablegraph.operators.model import decompose
-from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec, SpecError
+from tablegraph.operators.model import decompose, dedup_by_key, drop_null_keys, edge_table
+from tablegraph.session import child_names
+from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec, SpecError, resolve
 
 
 @dataclass(frozen=True)
@@ -82,16 +83,34 @@ def write_dataset(df: DataFrame, dataset: str, fields: list[str], root: str,
 
 
 def write_nodes(nodes: DataFrame, spec: NodeSpec, root: str,
-                dialect: str | CsvDialect = RFC4180, **kw) -> Written:
-    """Write an already cleaned node table (see :func:`node_table`)."""
-    fields = node_header_fields(nodes.schema, nodes.columns[0] if spec.key not in nodes.columns
-                                else spec.key, spec.label)
-    return write_dataset(nodes, spec.dataset, fields, root, dialect, **kw)
+                dialect: str | CsvDialect = RFC4180, keep: str = "min", **kw) -> Written:
+    """Write a raw node table: rows without a key are dropped and one row per
+    key is kept, as the importer requires."""
+    key = resolve(nodes, spec.key)
+    return _write_clean_nodes(dedup_by_key(drop_null_keys(nodes, key), key, keep=keep), spec,
+                              root, dialect, **kw)
 
 
 def write_edges(edges: DataFrame, spec: EdgeSpec, root: str,
                 dialect: str | CsvDialect = RFC4180, **kw) -> Written:
-    """Write an already cleaned edge table (see :func:`edge_table`)."""
+    """Write a raw edge table: the ends are found by the spec's key names, in
+    any column order, and edges without one of them are dropped."""
+    return _write_clean_edges(edge_table(edges, replace(spec, properties=tuple(
+        c for c in edges.columns
+        if c not in (resolve(edges, spec.source_key), resolve(edges, spec.target_key))))),
+        spec, root, dialect, **kw)
+
+
+def _write_clean_nodes(nodes: DataFrame, spec: NodeSpec, root: str,
+                       dialect: str | CsvDialect = RFC4180, **kw) -> Written:
+    """Write a node table that is clean already (see :func:`node_table`)."""
+    fields = node_header_fields(nodes.schema, resolve(nodes, spec.key), spec.label)
+    return write_dataset(nodes, spec.dataset, fields, root, dialect, **kw)
+
+
+def _write_clean_edges(edges: DataFrame, spec: EdgeSpec, root: str,
+                       dialect: str | CsvDialect = RFC4180, **kw) -> Written:
+    """Write an edge table that is clean already (see :func:`edge_table`)."""
     fields = edge_header_fields(spec.source_label, spec.target_label, edges.columns[2:])
     return write_dataset(edges, spec.dataset, fields, root, dialect, **kw)
 
@@ -99,24 +118,29 @@ def write_edges(edges: DataFrame, spec: EdgeSpec, root: str,
 def write_graph(source: DataFrame, graph: GraphSpec, root: str,
                 dialect: str | CsvDialect = RFC4180, keep: str = "min",
                 share: str = "none", existing: list[str] | None = None,
-                other_labels: tuple[str, ...] = (), parallel: int = 4,
+                other_labels: tuple[str, ...] = (), parallel: int = 4, strict: bool = False,
                 **kw) -> list[Written]:
     """Export every dataset of ``graph`` cut from ``source`` under ``root``.
 
     Specs and column types are checked before any file is touched.
-    ``existing`` lists dataset directories already under the root; if any
-    of them is not produced by ``graph`` the export is refused, since the
+    ``existing`` lists dataset directories already under the root, which is
+    looked up unless given; if any of them is not produced by ``graph`` the export is refused, since the
     loader would import the stale dataset along with the new ones.
+    ``strict`` hashes keys so that different parts never share an id.
     Up to ``parallel`` datasets are written at once (see
     :func:`write_tables`); results keep the spec order.
     """
     if root is None:
         raise SpecError("a bundle root is required")
+    if existing is None:
+        existing = [n for n in child_names(source.sparkSession, root)
+                    if n.startswith(("node_", "rel_"))]
     if existing:
         stale = sorted(set(existing) - set(graph.datasets))
         if stale:
             raise SpecError(f"root {root} holds datasets not in the graph: {', '.join(stale)}")
-    tables, shared = decompose(source, graph, keep=keep, share=share, other_labels=other_labels)
+    tables, shared = decompose(source, graph, keep=keep, share=share, other_labels=other_labels,
+                               strict=strict)
     for name, t in tables.items():
         check_writable(t, name)
     pairs = ([(tables[n.dataset], n) for n in graph.nodes]
@@ -139,8 +163,8 @@ def write_tables(pairs: list[tuple[DataFrame, NodeSpec | EdgeSpec]], root: str,
     """
     def one(table: DataFrame, spec: NodeSpec | EdgeSpec) -> Written:
         if isinstance(spec, NodeSpec):
-            return write_nodes(table, spec, root, dialect, **kw)
-        return write_edges(table, spec, root, dialect, **kw)
+            return _write_clean_nodes(table, spec, root, dialect, **kw)
+        return _write_clean_edges(table, spec, root, dialect, **kw)
 
     for table, spec in pairs:
         check_writable(table, spec.dataset)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tablegraph.functions.csv_text import BACKSLASH, CsvDialect, dialect as as_dialect, fits_type
 from tablegraph.functions.headers import parse_header_fields
 from tablegraph.operators.joins import join_small
+from tablegraph.session import path_kind
 
 _LAYOUT = r"^(.*?)/((?:node_|rel_)[^/]*)/(.+)$"
 
@@ -213,14 +214,18 @@ class BundleError(ValueError):
 
 
 def _one_header(spark: SparkSession, dataset_dir: str, dialect: CsvDialect):
-    files = list_bundle_files(spark, dataset_dir)
-    name = dataset_dir.rstrip("/").rpartition("/")[2]
-    m = manifest(files).where(F.col("dataset") == name).collect()
-    if not m or m[0].status != "ok":
-        status = m[0].status if m else "missing header"
-        raise BundleError(f"{dataset_dir}: {status}")
-    head = dataset_headers(files, dialect).where(F.col("dataset") == name).collect()[0]
-    return files, name, head
+    """The parsed header of a dataset; reads ``headers/`` and nothing else."""
+    folder = dataset_dir.rstrip("/")
+    name, heads = folder.rpartition("/")[2], f"{folder}/headers"
+    found = None
+    if path_kind(spark, heads) == "dir":
+        # The dataset is known here, so names of its parent folders don't count.
+        files = list_bundle_files(spark, heads).withColumn(
+            "path", F.concat(F.lit(f"bundle/{name}/headers/"), F.regexp_extract("path", r"([^/]*)$", 1)))
+        found = dataset_headers(files, dialect).collect()
+    if not found or manifest(files).first().status != "ok":
+        raise BundleError(f"{dataset_dir}: {manifest(files).first().status if found else 'missing header'}")
+    return found[0]
 
 
 def _spark_type(importer_type: str, default: str = "string") -> str:
@@ -297,9 +302,9 @@ def read_graph(spark: SparkSession, root: str,
 _NULL_MARK = "\u0001"
 
 
-def read_parts(spark: SparkSession, paths: list[str], n_fields: int,
+def read_parts(spark: SparkSession, folder: str, n_fields: int,
                dialect: str | CsvDialect = "rfc4180") -> DataFrame:
-    """Records of headerless CSV parts as ``f1..fN`` text columns, streamed.
+    """Records of the headerless CSV parts in a folder as ``f1..fN`` text columns, streamed.
 
     Spark's CSV source parses each file as a stream (quoted fields may span
     lines), so no file is ever held whole in memory. A record whose field
@@ -314,7 +319,7 @@ def read_parts(spark: SparkSession, paths: list[str], n_fields: int,
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("nullValue", _NULL_MARK).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_bad")
-          .csv(paths))
+          .option("pathGlobFilter", "*.csv").csv(folder))
     cols = [F.col(f"f{i + 1}") for i in range(n_fields)]
     # The check reads every field, so the source always parses whole records
     # (column pruning would otherwise skip the field count).
@@ -331,15 +336,8 @@ def read_dataset(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialec
     ``well_formed``, plus the header's ``types`` and ``names`` for typing.
     """
     d = as_dialect(dialect)
-    files, name, head = _one_header(spark, dataset_dir, d)
-    parts = [r.path for r in file_layout(files).where(
-        (F.col("role") == "data") & (F.col("dataset") == name)).select("path").collect()]
-    n = len(head.header_fields)
-    if not parts:
-        empty = spark.createDataFrame([], "fields array<string>, record string, well_formed boolean")
-        recs = empty
-    else:
-        recs = read_parts(spark, parts, n, d)
+    head = _one_header(spark, dataset_dir, d)
+    recs = read_parts(spark, dataset_dir, len(head.header_fields), d)
     recs = recs.select("*", F.lit(head.names).cast("array<string>").alias("names"),
                        F.lit(head.types).cast("array<string>").alias("types"))
     return head, recs
