@@ -61,7 +61,8 @@ def tree_paths(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has ``tree_id``, ``node_id`` (unique in its tree) and
     ``parent_id``. A node whose parent is missing is a root. Nodes that only
-    lead round in a circle have no leaf and give no path.
+    lead round in a circle have no leaf and give no path, nor do nodes without
+    a ``tree_id``.
     """
     ids = nodes.select("tree_id", "node_id")
     parents = nodes.where("parent_id is not null").select("tree_id", "node_id", "parent_id")
