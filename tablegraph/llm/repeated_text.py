@@ -11,8 +11,10 @@ run of windows around one anchor. Anchors that occur once in
 the corpus settle nearly all runs: their windows are unique. Runs that are
 equal as a whole are settled by a hash of their bytes. Only runs that share
 an anchor but differ are looked at window by window, each distinct run once,
-however many copies it has: those around one anchor are sorted together in one
-task, or, if they are many, counted by a distributed aggregation.
+however many copies it has. Those around one anchor form part of a shard, whose
+suffixes are sorted by induction in one task; neighbours in that order that
+share a whole window show what repeats. Where thousands of different runs have
+one anchor, their windows are counted by a distributed aggregation instead.
 
 All groupings aggregate before they shuffle, so a passage that a third of all
 texts share is reduced in every task first.
@@ -27,10 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.llm.suffix_order import repeated_windows
 from tablegraph.session import materialize
 
 LENGTH = 200
-CROWD = 256  # runs around one anchor that are still compared in one task
+CROWD = 4096  # runs around one anchor that are still compared in one task
 _PLACE_BITS = 20
 _BLOCK = 1 << _PLACE_BITS  # bytes hashed at once
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -177,8 +180,8 @@ def _cut_runs(length: int):
 
 
 def _find_repeats(length: int):
-    """Sort the windows of the runs around each anchor and report those that
-    occur more than once, as ranges. Rows come sorted by anchor."""
+    """Sort the suffixes of the runs around each anchor and report the windows
+    that occur more than once, as ranges. Rows come sorted by anchor."""
     def whole_anchors(batches):
         rows, size = [], 0
         for b in batches:
@@ -192,19 +195,17 @@ def _find_repeats(length: int):
             yield rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = _hasher(0)
         for rows in whole_anchors(batches):
             anchors, contents, copies = (np.array([r[k] for r in rows], np.int64) for k in range(3))
-            data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
-            sizes = np.array([len(r[3]) for r in rows])
+            # No UTF-8 text holds the byte between runs, so no window of one
+            # run equals a string that reaches into the next.
+            data = np.frombuffer(b"".join(r[3] + b"\xff" for r in rows), np.uint8)
+            sizes = np.array([len(r[3]) + 1 for r in rows])
             begins = np.cumsum(sizes) - sizes
-            own = np.repeat(np.arange(len(rows)), sizes - (length - 1))
-            counts = sizes - (length - 1)
+            counts = sizes - length
+            own = np.repeat(np.arange(len(rows)), counts)
             at = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = begins[own] + at
-            names = hasher.between(hasher.sums(data), start, start + length)
-            _, which = np.unique(names, return_inverse=True)
-            again = np.bincount(which, copies[own])[which] > 1
+            again = repeated_windows(data, length)[begins[own] + at] | (copies[own] > 1)
             own, at = own[again], at[again]
             if not len(own):
                 continue
