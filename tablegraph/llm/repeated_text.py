@@ -34,6 +34,7 @@ from tablegraph.session import materialize
 
 LENGTH = 200
 CROWD = 4096  # runs around one anchor that are still compared in one task
+SHARE = 10_000  # runs around one anchor that are joined in one task, about
 _PLACE_BITS = 20
 _BLOCK = 1 << _PLACE_BITS  # bytes hashed at once
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -254,7 +255,8 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors, _ = materialize(
         runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
                                    F.max("content").alias("high"))
-        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")),
+        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"),
+                                F.ceil(F.col("n") / SHARE).alias("shares")),
         "repeated_anchors")
     shared, _ = materialize(runs.join(anchors, "anchor"), "shared_runs")
 
@@ -290,8 +292,15 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # One row per run from here on, with the ranges of its repeated windows.
     within = (alone.unionByName(crowded).groupBy("anchor", "content")
               .agg(F.collect_list(F.struct("offset", "windows")).alias("ranges")))
-    partly = (shared.where("differ").select("key", "anchor", "content", "start")
-              .join(within, ["anchor", "content"])
+    # Runs of a frequent anchor meet their ranges in several tasks.
+    frequent = anchors.where("differ and shares > 1").select("anchor", "shares")
+    within = (within.join(frequent, "anchor", "left")
+              .select("anchor", "content", "ranges", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.coalesce("shares", F.lit(1)) - 1)).alias("share")))
+    partly = (shared.where("differ")
+              .select("key", "anchor", "content", "start",
+                      F.pmod(F.xxhash64("key", "start"), "shares").alias("share"))
+              .join(within, ["anchor", "content", "share"])
               .select("key", F.transform("ranges", lambda r: F.struct(
                   (F.col("start") + r["offset"]).alias("start"), r["windows"].alias("windows")))
                   .alias("ranges")))

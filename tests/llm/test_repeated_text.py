@@ -27,6 +27,7 @@ def slow_kept(texts, length):
 @pytest.mark.parametrize("crowd", [2, 256])
 def test_kept_bytes_equal_window_table(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeated_text, "CROWD", crowd)
+    monkeypatch.setattr(repeated_text, "SHARE", crowd)
     rng = random.Random(8)  # invented letters with shared passages put in
     def letters(n):
         return "".join(rng.choices("abcdé \n", k=n))
