@@ -30,6 +30,7 @@ class CsvDialect:
     escape: str
     record_pattern: str
     field_pattern: str
+    whole_pattern: str
     unescape_pattern: str
     unescape_replacement: str
 
@@ -51,12 +52,19 @@ class CsvDialect:
         }
 
     def records(self, text: Column) -> Column:
-        """Array of the raw records of a file text, without line feeds."""
-        return F.regexp_extract_all(text, F.lit(self.record_pattern), F.lit(0))
+        """Array of the raw records of a file text, without line feeds. A text
+        that ends inside quotes was cut off and is one record without fields."""
+        return F.when(self._closed(text), F.regexp_extract_all(
+            text, F.lit(self.record_pattern), F.lit(0))).otherwise(F.array(text))
+
+    def _closed(self, text: Column) -> Column:
+        """Whether every quote that opens in the text is closed in it."""
+        return ~text.contains('"') | text.rlike(self.whole_pattern)
 
     def raw_fields(self, record: Column) -> Column:
         """Array of the raw (still quoted) fields of one record."""
-        return F.regexp_extract_all(record, F.lit(self.field_pattern), F.lit(0))
+        return F.when(self._closed(record), F.regexp_extract_all(
+            record, F.lit(self.field_pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
     def value(self, raw: Column) -> Column:
         """Field value: unquoted and unescaped; empty unquoted is null."""
@@ -80,6 +88,7 @@ RFC4180 = CsvDialect(
     escape='"',
     record_pattern=r'(?:[^"\n]++|"(?:[^"]++|"")*+")++',
     field_pattern=r'(?<=^|,)(?:"(?:[^"]++|"")*+"|[^,]*+)',
+    whole_pattern=r'\A(?:[^"]++|"(?:[^"]++|"")*+")*+\z',
     unescape_pattern='""',
     unescape_replacement='"',
 )
@@ -89,6 +98,7 @@ BACKSLASH = CsvDialect(
     escape="\\",
     record_pattern=r'(?s)(?:[^"\n]++|"(?:[^"\\]++|\\.)*+")++',
     field_pattern=r'(?s)(?<=^|,)(?:"(?:[^"\\]++|\\.)*+"|[^,]*+)',
+    whole_pattern=r'(?s)\A(?:[^"]++|"(?:[^"\\]++|\\.)*+")*+\z',
     unescape_pattern=r"(?s)\\(.)",
     unescape_replacement="$1",
 )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import BACKSLASH, CsvDialect, dialect as as_dialect, fits_type
+from tablegraph.session import materialize
 from tablegraph.sources.bundle_files import dataset_headers, dataset_records, file_layout, manifest
 
 NODE_KEY = ["root", "label", "id"]
@@ -38,6 +39,22 @@ def bundle_edges(files: DataFrame, dialect: str | CsvDialect = BACKSLASH) -> Dat
         F.when(F.col("end_pos") > 0, F.try_element_at("fields", F.col("end_pos"))).alias("end_id"))
 
 
+def staged_graph(files: DataFrame,
+                 dialect: str | CsvDialect = BACKSLASH) -> tuple[DataFrame, DataFrame]:
+    """The tables of :func:`bundle_edges` and :func:`bundle_nodes`, from files
+    parsed once: ids and ends are written as a table that both read."""
+    def at(pos: str):
+        return F.when(F.col(pos) > 0, F.try_element_at("fields", F.col(pos)))
+
+    records = dataset_records(files, dialect).where(F.col("well_formed")).select(
+        "root", "kind", F.col("name").alias("label"), at("id_pos").alias("id"), "rel_type",
+        "source_label", at("start_pos").alias("start_id"), "target_label",
+        at("end_pos").alias("end_id"))
+    staged, _ = materialize(records, "bundle_graph")
+    return (staged.where(F.col("kind") == "rel").drop("kind", "label", "id"),
+            staged.where(F.col("kind") == "node").select(*NODE_KEY))
+
+
 def node_ids(nodes: DataFrame) -> DataFrame:
     """Distinct (root, label, id) of a node table."""
     return nodes.select(*NODE_KEY).distinct()
@@ -215,8 +232,7 @@ def load_check(files: DataFrame, dialect: str | CsvDialect = BACKSLASH) -> DataF
     counts; the other roots are still loaded.
     """
     status = load_check_status(files)
-    nodes = bundle_nodes(files, dialect)
-    edges = bundle_edges(files, dialect)
+    edges, nodes = staged_graph(files, dialect)
     n_nodes = nodes.groupBy("root").agg(F.count(F.lit(1)).alias("nodes"))
     n_edges = edges.groupBy("root").agg(F.count(F.lit(1)).alias("edges"))
     dups = duplicate_ids(nodes).groupBy("root").agg(F.count(F.lit(1)).alias("duplicate_ids"))
@@ -236,8 +252,8 @@ def import_counts(files: DataFrame, dialect: str | CsvDialect = BACKSLASH) -> Da
     """What importing each ``ok`` root creates: distinct nodes per label and
     edges per type whose both ends exist."""
     ok_roots = load_check_status(files).where(F.col("status") == "ok").select("root")
-    nodes = bundle_nodes(files, dialect).join(F.broadcast(ok_roots), "root", "left_semi")
-    edges = bundle_edges(files, dialect).join(F.broadcast(ok_roots), "root", "left_semi")
+    # Spark broadcasts the roots if they measure small.
+    edges, nodes = [t.join(ok_roots, "root", "left_semi") for t in staged_graph(files, dialect)]
     n = (node_ids(nodes).groupBy("root", "label").agg(F.count(F.lit(1)).alias("count"))
          .select("root", F.lit("node").alias("kind"), F.col("label").alias("name"), "count"))
     r = (edges_with_both_ends(edges, nodes).groupBy("root", "rel_type")

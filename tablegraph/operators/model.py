@@ -67,24 +67,28 @@ def distinct_nodes(df: DataFrame, column: str) -> DataFrame:
     return df.select(col_of(df, column)).distinct()
 
 
-def dedup_by_key(df: DataFrame, key: str, keep: str = "min") -> DataFrame:
+def dedup_by_key(df: DataFrame, key: str, keep: str = "min",
+                 copies: str | None = None) -> DataFrame:
     """Keep one row per key, with all of its values from one input row.
 
     ``keep="min"`` (default) keeps the row whose properties are least in
     column order, so reruns give the same table; it plans as one partial
     and one final aggregate per key. ``keep="any"`` uses
     ``dropDuplicates`` and lets Spark pick. Column order is unchanged.
+    ``copies`` names a further column for the number of input rows per key.
     """
     k = resolve(df, key)
     props = [c for c in df.columns if c != k]
-    if keep == "any" or not props:
-        return df.dropDuplicates([k]) if props else df.distinct()
-    if keep != "min":
+    if keep not in ("min", "any"):
         raise ValueError(f"keep must be 'min' or 'any', not {keep!r}")
+    if copies is None and (keep == "any" or not props):
+        return df.dropDuplicates([k]) if props else df.distinct()
     packed = F.struct(*[col_of(df, c).alias(f"p{i}") for i, c in enumerate(props)])
-    agg = df.groupBy(col_of(df, k).alias(k)).agg(F.min(packed).alias("__row"))
-    by_name = {k: F.col(k)} | {c: F.col(f"__row.p{i}").alias(c) for i, c in enumerate(props)}
-    return agg.select(*[by_name[c] for c in df.columns])
+    kept = [(F.min if keep == "min" else F.any_value)(packed).alias("__row")] if props else []
+    counted = [F.count(F.lit(1)).alias(copies)] if copies else []
+    agg = df.groupBy(col_of(df, k).alias(k)).agg(*kept, *counted)
+    by_name = {k: col_of(agg, k)} | {c: F.col(f"__row.p{i}").alias(c) for i, c in enumerate(props)}
+    return agg.select(*[by_name[c] for c in df.columns], *([copies] if copies else []))
 
 
 def add_hashed_keys(source: DataFrame, graph: GraphSpec, strict: bool = False) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegraph.operators.ordering import in_blocks
+
 
 def newest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per non-null ``key``: the row greatest in ``order`` (then in
@@ -90,7 +92,7 @@ def reclassified(base: DataFrame, feed: DataFrame, column: str = "primary_type")
                     F.col(f"a_{column}").alias("new_type")))
 
 
-def behind_watermark(feed: DataFrame, delay: str = "1 day", bucket: str = "1 hour") -> DataFrame:
+def behind_watermark(feed: DataFrame, delay: str = "1 day") -> DataFrame:
     """Flag each feed row that arrives behind the event-time watermark.
 
     Rows arrive in ``ingested_at`` order, equal times together. The
@@ -100,29 +102,22 @@ def behind_watermark(feed: DataFrame, delay: str = "1 day", bucket: str = "1 hou
 
     The running maximum is computed in two levels so no step sees all rows
     at once: first the greatest ``updated_on`` per arrival time (partial
-    aggregation), then a prefix over coarse time buckets (one row per
-    bucket), then a prefix within each bucket over its arrival times.
+    aggregation), then a prefix over blocks of about equally many arrival
+    times (one row per block), then a prefix within each block.
     """
-    per_arrival = (feed.groupBy("ingested_at").agg(F.max("updated_on").alias("mx"))
-                   .withColumn("bucket", F.date_trunc(_unit(bucket), "ingested_at")))
-    per_bucket = per_arrival.groupBy("bucket").agg(F.max("mx").alias("bmx"))
-    prior_buckets = per_bucket.select(
-        "bucket", F.max("bmx").over(Window.orderBy("bucket").rowsBetween(
-            Window.unboundedPreceding, -1)).alias("before_bucket"))
-    within = Window.partitionBy("bucket").orderBy("ingested_at").rowsBetween(
+    per_arrival = in_blocks(feed.groupBy("ingested_at").agg(F.max("updated_on").alias("mx")),
+                            ["ingested_at"], "arrivals")
+    per_block = per_arrival.groupBy("block").agg(F.max("mx").alias("bmx"))
+    prior_blocks = per_block.select(
+        "block", F.max("bmx").over(Window.orderBy("block").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("before_block"))
+    within = Window.partitionBy("block").orderBy("ingested_at").rowsBetween(
         Window.unboundedPreceding, -1)
-    marks = (per_arrival.withColumn("before_in_bucket", F.max("mx").over(within))
-             .join(prior_buckets, "bucket")
+    marks = (per_arrival.withColumn("before_in_block", F.max("mx").over(within))
+             .join(prior_blocks, "block")
              .select("ingested_at",
-                     (F.greatest("before_bucket", "before_in_bucket")
+                     (F.greatest("before_block", "before_in_block")
                       - F.expr(f"INTERVAL {delay}")).alias("watermark")))
     out = feed.join(marks, "ingested_at", "left")
     return out.withColumn("late", F.coalesce(F.col("updated_on") < F.col("watermark"),
                                              F.lit(False)))
-
-
-def _unit(bucket: str) -> str:
-    n, unit = bucket.split()
-    if n != "1":
-        raise ValueError("bucket must be one unit, such as '1 hour'")
-    return unit.rstrip("s")

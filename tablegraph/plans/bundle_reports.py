@@ -60,8 +60,7 @@ def bundle_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    files = bundle_files(spark, tables_dir)
-    return bc.bundle_edges(files, DIALECT), bc.bundle_nodes(files, DIALECT)
+    return bc.staged_graph(bundle_files(spark, tables_dir), DIALECT)
 
 
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegraph.session import fresh_dir
 from tablegraph.sources.tables import FEED_SCHEMA, table_path
 from tablegraph.streaming.feed import (case_node_updates, case_type_updates, current_case_nodes,
-                                       current_case_types, read_feed_stream, run_to_end)
+                                       current_case_types, new_case_types, read_feed_stream,
+                                       run_to_end)
 
 
 def stream_case_type_nodes(spark: SparkSession, tables_dir: str,
@@ -20,7 +21,7 @@ def stream_case_type_nodes(spark: SparkSession, tables_dir: str,
     work_dir = work_dir or fresh_dir(spark, "case_type_stream")
     feed = read_feed_stream(spark, table_path(tables_dir, "incident_feed"), FEED_SCHEMA)
     run_to_end(case_type_updates(feed), f"{work_dir}/log", f"{work_dir}/checkpoint",
-               "case_type_nodes")
+               "case_type_nodes", new_case_types)
     return current_case_types(spark, f"{work_dir}/log")
 
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tablegraph.functions.headers import unwritable_columns as nested_columns
 from tablegraph.plans.incident_graph import incidents
 from tablegraph.plans.staff_graph import staff_roles
-from tablegraph.session import fresh_dir, path_kind
-from tablegraph.sinks.bundle import write_graph, written_table
-from tablegraph.sources.bundle_files import list_bundle_files, manifest
+from tablegraph.session import fresh_dir
+from tablegraph.sinks.bundle import refuse_stale, write_graph, written_table
 from tablegraph.sources.tables import read_table
-from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec, SpecError
+from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec, SpecError, StaleRootError
 
 SPEC_COLUMNS = ["spec_id", "graph_name", "kind", "source_table", "label", "key_column",
                 "key_parts", "property_columns", "rel_type", "source_label", "source_key",
@@ -59,17 +58,19 @@ def validate_specs(specs: DataFrame, columns: DataFrame) -> DataFrame:
     """
     s = specs.select(*SPEC_COLUMNS)
     is_node = F.col("kind") == "node"
-    named = F.when(is_node, F.concat(
-        F.when(F.col("key_parts").isNull(), F.array(F.col("key_column")))
-        .otherwise(F.array().cast("array<string>")),
-        F.coalesce(F.col("key_parts"), F.array().cast("array<string>")),
-        F.coalesce(F.col("property_columns"), F.array().cast("array<string>")))).otherwise(
-        F.concat(F.array(F.col("source_key"), F.col("target_key")),
-                 F.coalesce(F.col("property_columns"), F.array().cast("array<string>"))))
-    edge_key = F.when(is_node, F.array().cast("array<string>")).otherwise(
-        F.array(F.lower("source_key"), F.lower("target_key")))
-    used = (s.select("spec_id", "graph_name", "source_table", "kind",
-                     F.explode(named).alias("column"), edge_key.alias("edge_keys"))
+    none = F.array().cast("array<string>")
+    edge_keys = F.when(is_node, none).otherwise(F.array("source_key", "target_key"))
+    others = F.concat(
+        F.when(is_node, F.coalesce("key_parts", F.array("key_column"))).otherwise(none),
+        F.coalesce("property_columns", none))
+
+    def in_role(names: F.Column, edge_key: bool) -> F.Column:
+        return F.transform(names, lambda c: F.struct(c.alias("column"),
+                                                     F.lit(edge_key).alias("edge_key")))
+
+    # Each name keeps its role: only an edge's own keys may be hashed ones.
+    used = (s.select("spec_id", "graph_name", "source_table",
+                     F.inline(F.concat(in_role(edge_keys, True), in_role(others, False))))
             .where(F.col("column").isNotNull())
             .withColumn("column", F.lower("column")))
     hashed = (s.where(is_node & F.col("key_parts").isNotNull())
@@ -77,8 +78,7 @@ def validate_specs(specs: DataFrame, columns: DataFrame) -> DataFrame:
                       F.lit(True).alias("hashed")).distinct())
     unknown = (used.join(F.broadcast(columns), ["source_table", "column"], "left_anti")
                .join(F.broadcast(hashed), ["graph_name", "column"], "left")
-               .where(~(F.coalesce("hashed", F.lit(False))
-                        & F.array_contains("edge_keys", F.col("column"))))
+               .where(~(F.coalesce("hashed", F.lit(False)) & F.col("edge_key")))
                .select("spec_id", "graph_name", F.lit("unknown column").alias("problem")))
     labels = s.where(is_node).select("graph_name", "label").distinct()
     ends = (s.where(~is_node)
@@ -153,13 +153,7 @@ def export_spec_graph(spark: SparkSession, specs: DataFrame, tables: dict[str, D
         raise SpecError(f"graph {graph_name} has no specs")
     graphs = graph_from_rows(rows)
     wanted = [d for g in graphs.values() for d in g.datasets]
-    existing = []
-    if path_kind(spark, root) == "dir":
-        existing = [r.dataset for r in manifest(list_bundle_files(spark, root))
-                    .select("dataset").distinct().collect()]
-        stale = sorted(set(existing) - set(wanted))
-        if stale:
-            raise SpecError(f"root {root} holds datasets not in {graph_name}: {', '.join(stale)}")
+    refuse_stale(spark, root, wanted)
     labels = tuple(n.label for g in graphs.values() for n in g.nodes)
     written = []
     for table, g in graphs.items():
@@ -167,6 +161,37 @@ def export_spec_graph(spark: SparkSession, specs: DataFrame, tables: dict[str, D
     return written
 
 
+BATCH_SCHEMA = "graph_name string, status string, datasets bigint, nodes bigint, edges bigint"
+
+
+def export_graphs(spark: SparkSession, specs: DataFrame, tables: dict[str, DataFrame],
+                  roots: dict[str, str]) -> DataFrame:
+    """Export every graph named in ``specs`` into its own root of ``roots``.
+
+    One row per graph. A graph with faulty specs (``invalid specs``) or a root
+    with datasets it does not define (``stale root``) is left out, its root
+    untouched, and the others go on; they are ``exported``, with the number of
+    datasets and of node and edge rows written.
+    """
+    faulty = {r.graph_name for r in validate_specs(specs, source_columns(spark, tables))
+              .select("graph_name").distinct().collect()}
+    names = sorted(r.graph_name for r in specs.select("graph_name").distinct().collect())
+    report = []
+    for name in names:
+        if name in faulty:
+            report.append((name, "invalid specs", None, None, None))
+            continue
+        try:
+            written = export_spec_graph(spark, specs, tables, name, roots[name])
+        except StaleRootError:
+            report.append((name, "stale root", None, None, None))
+            continue
+        nodes = sum(w.rows for w in written if w.dataset.startswith("node_"))
+        report.append((name, "exported", len(written), nodes,
+                       sum(w.rows for w in written) - nodes))
+    return spark.createDataFrame(report, BATCH_SCHEMA)
+
+
 def spec_graph_export(spark: SparkSession, tables_dir: str, graph_name: str = "incident_graph",
                       root: str | None = None) -> DataFrame:
     """Export one named graph from its spec rows; one report row per dataset."""

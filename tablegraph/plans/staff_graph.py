@@ -7,6 +7,7 @@ several rows and a job on many; edges carry the pay and hours of the row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablegraph.functions.headers import column_annotations
 from tablegraph.operators.model import edge_table, node_table
@@ -43,6 +44,16 @@ def person_job_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edge_table(staff_roles(spark, tables_dir), WORKS_AS)
 
 
+def person_job_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One WORKS_AS edge per person and job with its hire date, both dates taken
+    from the roster row with the newest review; a missing review is the oldest."""
+    roster = staff_roles(spark, tables_dir).where(
+        F.col("person_id").isNotNull() & F.col("job_id").isNotNull())
+    newest = roster.groupBy("person_id", "job_id").agg(
+        F.max(F.struct("last_review", "hired_on")).alias("row"))
+    return newest.select("person_id", "job_id", "row.hired_on", "row.last_review")
+
+
 def staff_graph_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Export the staff graph as a bundle; one report row per dataset."""
     root = root or fresh_dir(spark, "staff_graph")

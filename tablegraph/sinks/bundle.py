@@ -23,19 +23,24 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import RFC4180, CsvDialect, dialect as as_dialect
 from tablegraph.functions.headers import check_writable, edge_header_fields, node_header_fields
-from tablegraph.operators.model import decompose, dedup_by_key, drop_null_keys, edge_table
+from tablegraph.operators.model import decompose, dedup_by_key, drop_null_keys, project_edges
 from tablegraph.session import child_names
-from tablegraph.spec import EdgeSpec, GraphSpec, NodeSpec, SpecError, resolve
+from tablegraph.spec import (EdgeSpec, GraphSpec, NodeSpec, SpecError, StaleRootError, col_of,
+                             resolve)
 
 
 @dataclass(frozen=True)
 class Written:
-    """What one dataset write produced."""
+    """What one dataset write produced. Writes of raw tables also count their
+    input rows, those without a key or an end, and repeats of a kept key."""
 
     dataset: str
     header: str
     rows: int
     path: str
+    input_rows: int | None = None
+    null_keys: int | None = None
+    repeats: int | None = None
 
 
 WRITTEN_SCHEMA = "dataset string, header string, rows bigint"
@@ -85,20 +90,38 @@ def write_dataset(df: DataFrame, dataset: str, fields: list[str], root: str,
 def write_nodes(nodes: DataFrame, spec: NodeSpec, root: str,
                 dialect: str | CsvDialect = RFC4180, keep: str = "min", **kw) -> Written:
     """Write a raw node table: rows without a key are dropped and one row per
-    key is kept, as the importer requires."""
+    key is kept, as the importer requires. The result counts what was dropped."""
     key = resolve(nodes, spec.key)
-    return _write_clean_nodes(dedup_by_key(drop_null_keys(nodes, key), key, keep=keep), spec,
-                              root, dialect, **kw)
+    # Rows are counted per key and summed in the stage that writes, so a task
+    # run again after a lost executor is not counted twice.
+    counted = dedup_by_key(nodes, key, keep=keep, copies="__copies")
+    seen = Observation()
+    counted = counted.observe(
+        seen, F.sum("__copies").alias("rows"),
+        F.sum(F.when(col_of(counted, key).isNull(), F.col("__copies"))).alias("null_keys"))
+    written = _write_clean_nodes(drop_null_keys(counted, key).drop("__copies"), spec, root,
+                                 dialect, **kw)
+    rows, nulls = seen.get["rows"] or 0, seen.get["null_keys"] or 0
+    return replace(written, input_rows=rows, null_keys=nulls, repeats=rows - nulls - written.rows)
 
 
 def write_edges(edges: DataFrame, spec: EdgeSpec, root: str,
                 dialect: str | CsvDialect = RFC4180, **kw) -> Written:
-    """Write a raw edge table: the ends are found by the spec's key names, in
-    any column order, and edges without one of them are dropped."""
-    return _write_clean_edges(edge_table(edges, replace(spec, properties=tuple(
-        c for c in edges.columns
-        if c not in (resolve(edges, spec.source_key), resolve(edges, spec.target_key))))),
-        spec, root, dialect, **kw)
+    """Write a raw edge table: the ends are found by the spec's key names and
+    edges without one of them are dropped. Columns stay in table order; the
+    result counts what was dropped."""
+    source, target = resolve(edges, spec.source_key), resolve(edges, spec.target_key)
+    if source == target:  # both ends are one column, which is written twice
+        edges = project_edges(edges, source, target, [c for c in edges.columns if c != source])
+        target = edges.columns[1]
+    start, end = edge_header_fields(spec.source_label, spec.target_label, [])
+    fields = [{source: start, target: end}.get(c, c) for c in edges.columns]
+    no_end = col_of(edges, source).isNull() | col_of(edges, target).isNull()
+    seen = Observation()
+    whole = edges.observe(seen, F.count(F.lit(1)).alias("rows"),
+                          F.count_if(no_end).alias("null_keys")).where(~no_end)
+    written = write_dataset(whole, spec.dataset, fields, root, dialect, **kw)
+    return replace(written, input_rows=seen.get["rows"], null_keys=seen.get["null_keys"], repeats=0)
 
 
 def _write_clean_nodes(nodes: DataFrame, spec: NodeSpec, root: str,
@@ -115,6 +138,16 @@ def _write_clean_edges(edges: DataFrame, spec: EdgeSpec, root: str,
     return write_dataset(edges, spec.dataset, fields, root, dialect, **kw)
 
 
+def refuse_stale(spark: SparkSession, root: str, datasets: list[str],
+                 existing: list[str] | None = None) -> None:
+    """Raise if ``root`` holds dataset directories other than ``datasets``."""
+    if existing is None:
+        existing = [n for n in child_names(spark, root) if n.startswith(("node_", "rel_"))]
+    stale = sorted(set(existing) - set(datasets))
+    if stale:
+        raise StaleRootError(f"root {root} holds datasets not in the graph: {', '.join(stale)}")
+
+
 def write_graph(source: DataFrame, graph: GraphSpec, root: str,
                 dialect: str | CsvDialect = RFC4180, keep: str = "min",
                 share: str = "none", existing: list[str] | None = None,
@@ -132,13 +165,7 @@ def write_graph(source: DataFrame, graph: GraphSpec, root: str,
     """
     if root is None:
         raise SpecError("a bundle root is required")
-    if existing is None:
-        existing = [n for n in child_names(source.sparkSession, root)
-                    if n.startswith(("node_", "rel_"))]
-    if existing:
-        stale = sorted(set(existing) - set(graph.datasets))
-        if stale:
-            raise SpecError(f"root {root} holds datasets not in the graph: {', '.join(stale)}")
+    refuse_stale(source.sparkSession, root, graph.datasets, existing)
     tables, shared = decompose(source, graph, keep=keep, share=share, other_labels=other_labels,
                                strict=strict)
     for name, t in tables.items():

@@ -22,6 +22,10 @@ class SpecError(ValueError):
     """A graph spec that cannot be exported as given."""
 
 
+class StaleRootError(SpecError):
+    """A bundle root that holds datasets the graph does not define."""
+
+
 @dataclass(frozen=True)
 class NodeSpec:
     """One node label.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegraph.session import path_kind
+from tablegraph.session import child_names, path_kind
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -39,22 +39,36 @@ def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType,
     return r.parquet(path)
 
 
-def _log_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
+Changes = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _log_writer(log_dir: str, changes: Changes | None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        if changes is not None:
+            # Only earlier batches count, so a batch run again writes the same rows.
+            spark = batch.sparkSession
+            earlier = [f"{log_dir}/{n}" for n in child_names(spark, log_dir)
+                       if n.startswith("batch_id=") and int(n.partition("=")[2]) < batch_id]
+            if earlier:
+                batch = changes(batch, spark.read.schema(batch.schema).parquet(*earlier))
         batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
     return write
 
 
-def run_to_end(updates: DataFrame, log_dir: str, checkpoint: str, name: str) -> None:
+def run_to_end(updates: DataFrame, log_dir: str, checkpoint: str, name: str,
+               changes: Changes | None = None) -> None:
     """Run a streaming aggregate over everything available, then stop.
 
+    ``changes(batch, log)`` picks the rows of a batch that tell more than the log
+    of the earlier ones; without it, every key of a batch is logged again.
+
     ``availableNow`` processes what has arrived in bounded micro-batches and
     ends; running it again later picks up where the checkpoint stopped.
     """
     q = (updates.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
          .outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(_log_writer(log_dir))
+         .foreachBatch(_log_writer(log_dir, changes))
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
@@ -68,6 +82,14 @@ def case_type_updates(feed: DataFrame) -> DataFrame:
             .groupBy("primary_type").agg(F.min("ingested_at").alias("first_seen")))
 
 
+def new_case_types(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """Categories not in the log yet, or seen earlier than it says."""
+    known = log.groupBy("primary_type").agg(F.min("first_seen").alias("known"))
+    return (batch.join(known, "primary_type", "left")
+            .where(F.col("known").isNull() | (F.col("first_seen") < F.col("known")))
+            .select(*batch.columns))
+
+
 def current_case_types(spark: SparkSession, log_dir: str) -> DataFrame:
     return (spark.read.parquet(log_dir).groupBy("primary_type")
             .agg(F.min("first_seen").alias("first_seen")))

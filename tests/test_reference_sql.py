@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tablegraph.plans import bundle_reports as br
+from tablegraph.plans import current_graph as cg
+from tablegraph.plans import derived_graphs as dg
 from tablegraph.plans import incident_checks as ic
 from tablegraph.plans import incident_graph as ig
 from tablegraph.plans import order_graphs as og
@@ -54,6 +56,9 @@ CASES = [
     (br.bundle_errors, br.BUNDLE_ERRORS_SQL),
     (br.stale_datasets, br.STALE_DATASETS_SQL),
     (sg.edge_spec_headers, sg.EDGE_SPEC_HEADERS_SQL),
+    (cg.strict_location_keys, cg.STRICT_LOCATION_KEYS_SQL),
+    (dg.co_purchase_graph_export, dg.CO_PURCHASES_SQL),
+    (dg.event_path_graph_export, dg.EVENT_STEPS_SQL),
 ]
 
 
