@@ -35,11 +35,12 @@ LOOK_ALIKES = dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТУХІЈ
                        "aeopcyxijsdhqwABEKMHOPCTYXIJSaopvikABEZHIKMNOPTYX"))
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
+_DIGIT = "(?a:" + "|".join(DIGIT_WORDS) + ")"  # without case, but only of A-Z
 _SPELLED = re.compile(rf"\b{_DIGIT}\b", re.I)
 _AT = r"\s*[(\[{<]\s*at\s*[)\]}>]\s*|\s+at\s+"
 _DOT = r"\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+"
-_ALIKE = "[" + "".join(LOOK_ALIKES) + "！-～]"
+# With its case: the other case of a look-alike may look like no Latin letter.
+_ALIKE = "(?-i:[" + "".join(LOOK_ALIKES) + "！-～])"
 # What the transducer rewrites: single look-alikes, seven or more spelled
 # digits in a row, and the signs of an address whose parts stand around them.
 _DISGUISE = re.compile(

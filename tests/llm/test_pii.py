@@ -43,6 +43,12 @@ def test_plain_and_disguised_spans():
     assert covered("") == ([], [])
 
 
+def test_letters_that_look_like_no_latin_one():
+    for text in ("вкмнт ВКМНТ скоро придёт", "βεμτ και ΒΕΜΤ", "5 µm", "ſix ſix ſix ſix ſix ſix ſix fıve"):
+        assert covered(text) == ([], [])
+        assert covered(f"{text} jо@exаmple.org")[1] == [("email", "jо@exаmple.org")]  # Cyrillic о, а
+
+
 def test_rows(spark):
     docs = spark.createDataFrame([(1, "x a@b.cd"), (1, "x a@b.cd"), (None, None), (3, "")],
                                  "doc_id long, text string").selectExpr("*", "1 as spans")
