@@ -1,11 +1,11 @@
 """Find personal data, also where it is disguised.
 
 Emails, IP addresses, card numbers and phone numbers are first found as
-written. Then a transducer rewrites disguises (look-alike letters, digits
-spelled as words, "at" and "dot" in place of their signs) and remembers for
-each rewritten piece where it came from. What the same rules find in the
-rewritten text, and did not find before, is mapped back to the characters of
-the original.
+written. Then transducers rewrite disguises, one kind after the other:
+look-alike letters, digits spelled as words, "at" and "dot" in place of their
+signs. They remember for each rewritten piece where it came from. What the
+same rules find in the rewritten text, and did not find before, is mapped back
+to the characters of the original.
 
 Texts are independent: one pass, no shuffle.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,17 +39,15 @@ _DIGIT = "(?a:" + "|".join(DIGIT_WORDS) + ")"  # without case, but only of A-Z
 _SPELLED = re.compile(rf"\b{_DIGIT}\b", re.I)
 _AT = r"\s*[(\[{<]\s*at\s*[)\]}>]\s*|\s+at\s+"
 _DOT = r"\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+"
-# With its case: the other case of a look-alike may look like no Latin letter.
-_ALIKE = "(?-i:[" + "".join(LOOK_ALIKES) + "！-～])"
-# What the transducer rewrites: single look-alikes, seven or more spelled
-# digits in a row, and the signs of an address whose parts stand around them.
-_DISGUISE = re.compile(
-    rf"(?P<alike>{_ALIKE})"
-    rf"|(?P<digits>\b(?:plus[\s-]+)?{_DIGIT}(?:[\s-]+{_DIGIT}){{6,}}\b)"
-    rf"|(?P<at>(?<=[A-Za-z0-9_%+-])(?:{_AT})(?=[A-Za-z0-9-]+(?:{_DOT}|\.)[A-Za-z0-9-]))"
+_PLAIN_LETTERS = str.maketrans(LOOK_ALIKES | {chr(c): chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)})
+# Spelled digits in a row, and a spelled plus before digits of either kind.
+_DIGITS = re.compile(rf"\b(?:plus[\s-]+)?{_DIGIT}(?:[\s-]+{_DIGIT})*\b"
+                     r"|\bplus[\s-]+(?=[0-9])", re.I)
+# The signs of an address whose parts stand around them.
+_SIGNS = re.compile(
+    rf"(?P<at>(?<=[A-Za-z0-9_%+-])(?:{_AT})(?=[A-Za-z0-9-]+(?:{_DOT}|\.)[A-Za-z0-9-]))"
     rf"|(?P<dot>(?<=[A-Za-z0-9-])(?:{_DOT})(?=[A-Za-z0-9-]))", re.I)
-_HINT = re.compile(rf"{_ALIKE}|[(\[{{<]\s*(?:at|dot)\b|\sat\s|\sdot\s|\b{_DIGIT}[\s-]+{_DIGIT}[\s-]+{_DIGIT}\b",
-                   re.I)
+_SIGN_HINT = re.compile(r"[(\[{<]\s*(?:at|dot)\b|\sat\s|\sdot\s", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -93,54 +91,75 @@ def find_plain(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The text with disguises rewritten, and for each rewritten piece its
-    start and end there and in the original."""
-    out, pieces, size, last = [], [], 0, 0
-    for m in _DISGUISE.finditer(text):
-        found = m[0]
-        if m.lastgroup == "alike":
-            new = LOOK_ALIKES.get(found) or chr(ord(found) - 0xFEE0)
-        elif m.lastgroup == "digits":
-            new = "+" * found.lower().startswith("plus") \
-                + "".join(DIGIT_WORDS[w.lower()] for w in _SPELLED.findall(found))
-        else:
-            new = "@" if m.lastgroup == "at" else "."
-        out += [text[last:m.start()], new]
-        size += m.start() - last
-        pieces.append((size, size + len(new), m.start(), m.end()))
-        size, last = size + len(new), m.end()
-    return "".join([*out, text[last:]]), pieces
+def _digits(m: re.Match) -> str:
+    return "+" * m[0].lower().startswith("plus") \
+        + "".join(DIGIT_WORDS[w.lower()] for w in _SPELLED.findall(m[0]))
 
 
-def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that shows only once disguises are rewritten, as spans of
-    the original text that touch no plain span of the same kind."""
-    if not _HINT.search(text):
-        return []
-    clear, pieces = undisguise(text)
-    if not pieces:
-        return []
-    begins = [p[0] for p in pieces]
-
-    def origin(at: int, end: bool) -> int:
-        k = bisect_right(begins, at - end) - 1
+def _sign(m: re.Match) -> str:
+    return "@" if m.lastgroup == "at" else "."
+
+
+class _Rewritten:
+    """A text with all matches of a pattern rewritten, which knows where each
+    place of it was before."""
+
+    def __init__(self, text: str, pattern: re.Pattern, new: Callable[[re.Match], str]) -> None:
+        out, size, last = [], 0, 0
+        self.pieces: list[tuple[int, int, int, int]] = []  # start and end here, and before
+        for m in pattern.finditer(text):
+            piece = new(m)
+            out += [text[last:m.start()], piece]
+            size += m.start() - last
+            self.pieces.append((size, size + len(piece), m.start(), m.end()))
+            size, last = size + len(piece), m.end()
+        self.text = "".join([*out, text[last:]])
+        self.begins = [p[0] for p in self.pieces]
+
+    def origin(self, at: int, end: bool) -> int:
+        k = bisect_right(self.begins, at - end) - 1
         if k < 0:
             return at
-        _, new_end, old, old_end = pieces[k]
+        _, new_end, old, old_end = self.pieces[k]
         if at - end < new_end:  # inside a rewritten piece: all of it
             return old_end if end else old
         return old_end + at - new_end
 
-    found = []
-    for start, kind, end in find_plain(clear):
-        k = bisect_right(begins, end - 1) - 1
-        if k < 0 or pieces[k][1] <= start:
-            continue  # nothing in it was disguised
-        a, z = origin(start, False), origin(end, True)
-        if not any(kind == q and a < y and x < z for x, q, y in plain):
-            found.append((a, kind, z))
-    return found
+
+def find_disguised(text: str, plain: list[Span]) -> list[Span]:
+    """Personal data that shows only once disguises are rewritten, as spans of
+    the original text that touch no plain span of the same kind.
+
+    Each rewriting reads what the one before has left, so disguises may be
+    combined. Numbers count as first found, since a later rewriting may add a
+    word beside them; of emails that overlap, the one found last is whole."""
+    found: list[Span] = []
+    clear, steps = text, []
+
+    def look() -> None:
+        for start, kind, end in find_plain(clear):
+            a, z = start, end
+            for step in reversed(steps):
+                a, z = step.origin(a, False), step.origin(z, True)
+            if text[a:z] == clear[start:end] \
+                    or any(kind == q and a < y and x < z for x, q, y in plain):
+                continue  # nothing in it was disguised, or known
+            same = [s for s in found if s[1] == kind and a < s[2] and s[0] < z]
+            if kind == 0 or not same:
+                found[:] = [s for s in found if s not in same] + [(a, kind, z)]
+
+    if not text.isascii():
+        clear = text.translate(_PLAIN_LETTERS)
+        if clear != text:
+            look()
+    for hint, pattern, new in ((_DIGITS, _DIGITS, _digits), (_SIGN_HINT, _SIGNS, _sign)):
+        if hint.search(clear):
+            step = _Rewritten(clear, pattern, new)
+            if step.pieces:
+                clear = step.text
+                steps.append(step)
+                look()
+    return sorted(found)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -49,6 +49,20 @@ def test_letters_that_look_like_no_latin_one():
         assert covered(f"{text} jо@exаmple.org")[1] == [("email", "jо@exаmple.org")]  # Cyrillic о, а
 
 
+def test_spelled_digits_of_any_number_and_combined_disguises():
+    for kind, said in [("ip", "one nine two dot one six eight dot one dot one"),
+                       ("ip", "10 dot zero dot 0.one"),
+                       ("phone", "+1 four one five 555 0100"),
+                       ("phone", "plus 1 415 five five five 0100"),
+                       ("card", "4111 one one one one 1111 1111"),
+                       ("email", "joe at exаmple dot org"),  # Cyrillic а
+                       ("email", "joe dot doe@exаmple.org"),
+                       ("ip", "оne dot two dot three dot four")]:  # Cyrillic о
+        assert covered(f"é so {said}, ok") == ([], [(kind, said)])
+    assert covered("é ４111 1111 1111 1111 one") == ([], [("card", "４111 1111 1111 1111")])
+    assert covered("one of two at 7 or nine, plus 3 dot") == ([], [])
+
+
 def test_rows(spark):
     docs = spark.createDataFrame([(1, "x a@b.cd"), (1, "x a@b.cd"), (None, None), (3, "")],
                                  "doc_id long, text string").selectExpr("*", "1 as spans")
