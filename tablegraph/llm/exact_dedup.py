@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.llm.texts import fold_ascii_case, without
+from tablegraph.llm.texts import fold_ascii_case, keyed_rows, without
 from tablegraph.session import materialize
 
 HEAD_CHARS = 64
@@ -61,8 +61,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, the one with
-    the largest ``doc_id``. Rows with a null id, which no table can name, and
-    repeated rows of the kept id stay."""
-    groups = duplicate_groups(docs)
-    return without(docs, groups.where("doc_id < keep_id"))
+    """``docs`` with one row of each group of equal texts, one with the largest
+    ``doc_id``. Rows with a null id stay only where no other has their text."""
+    keyed = keyed_rows(docs, F.col("doc_id"))
+    return without(keyed, duplicate_groups(keyed, "_row").where("doc_id < keep_id"))

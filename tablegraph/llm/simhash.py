@@ -24,8 +24,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tablegraph.llm.texts import text_bytes, without
+from tablegraph.llm.texts import keyed_rows, text_bytes, without
 from tablegraph.operators.graph_analysis import component_labels
 from tablegraph.session import materialize
 
@@ -66,9 +67,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id",
             yield pa.record_batch([b.column("doc_id"), pa.array(fps.view(np.int64))],
                                   ["doc_id", "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(run, StructType([rows.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def _tile_coords(fps: np.ndarray) -> np.ndarray:
@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one
-    with the least ``doc_id``. Rows with a null id stay."""
-    found = near_duplicates(docs, shingle, radius)
-    return without(docs, found.where("doc_id <> component_id"))
+    """``docs`` with one row of each group of near duplicates, one with the least
+    ``doc_id``. Rows with a null id stay only in groups without any other."""
+    keyed = keyed_rows(docs, F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"))
+    found = near_duplicates(keyed, shingle, radius, "_row")
+    return without(keyed, found.where("doc_id <> component_id"))

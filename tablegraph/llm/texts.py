@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.session import materialize
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -23,8 +25,15 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped``. Rows with a null
-    id cannot be named by another table and stay."""
-    ids = dropped.select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(ids, docs[id_col] == ids["_dropped"], "left_anti")
+def keyed_rows(docs: DataFrame, *order: Column) -> DataFrame:
+    """``docs``, written once, with a key ``_row`` that no two rows share, not
+    even rows with equal or null ids. Keys sort by ``order``, nulls first."""
+    number = F.monotonically_increasing_id().alias("number")
+    return materialize(docs.withColumn("_row", F.struct(*order, number)), "keyed_rows")[0]
+
+
+def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed_rows`` whose key is not a ``doc_id`` of ``dropped``,
+    without their key."""
+    keys = dropped.select(F.col("doc_id").alias("_dropped"))
+    return keyed.join(keys, keyed["_row"] == keys["_dropped"], "left_anti").drop("_row")

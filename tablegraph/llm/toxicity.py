@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.llm.texts import without
 from tablegraph.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -219,7 +218,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more. Rows
-    with a null id stay."""
-    scores = score_toxicity(docs, fit_toxicity(docs, labels))
-    return without(docs, scores.where(F.col("score") >= threshold))
+    """``docs`` without the rows whose text scores ``threshold`` or more."""
+    model = fit_toxicity(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = _Features(model.voters)
+        for b in batches:
+            texts = b.column("text")
+            yield b.filter(pa.array([bool(model.score(of(t.as_py())) < threshold) for t in texts],
+                                    pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

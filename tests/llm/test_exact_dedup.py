@@ -28,12 +28,18 @@ def test_groups_equal_dictionary(spark):
 
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    want_kept = [(i, t) for i, t in rows
-                 if i is None or i == max(x for x in groups[fold(t)] if x is not None)]
-    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) \
+    want_kept = [(max((x for x in ids if x is not None), default=None), t) for t, ids in groups.items()]
+    assert sorted(map(str, ((r.doc_id, fold(r.text)) for r in kept.collect()))) \
         == sorted(map(str, want_kept))
 
 
+def test_row_delivered_twice_stays_once(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, exact_dedup.drop_exact_duplicates(docs).collect()))) \
+        == ["(1, 'a')", "(1, 'b')", "(None, 'c')"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.duplicate_groups(docs).count() == 0

@@ -56,13 +56,14 @@ def test_groups_equal_brute_force(spark, monkeypatch):
         assert sorted(map(tuple, got)) == slow_groups(rows, radius)
 
 
-def test_dropping_keeps_one_of_each_group_and_rows_without_id(spark):
-    rows = [(3, "a b c d"), (2, "a b c d"), (2, "a b c d"), (7, "x y z q r"), (None, "a b c d")]
+def test_dropping_keeps_one_row_of_each_group(spark):
+    rows = [(3, "a b c d"), (2, "a b c d"), (2, "a b c d"), (7, "x y z q r"), (None, "a b c d"),
+            (None, "k l m n o p"), (None, "k l m n o p")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
         "*", "1 as fp", "2 as comp", "3 as _x")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 2, 7]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 7]
 
 
 def test_empty_table(spark):
