@@ -11,7 +11,7 @@ ends are matched against nodes of the label named in the edge header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import BACKSLASH, CsvDialect, dialect as as_dialect, fits_type
@@ -204,15 +204,19 @@ def bundle_errors(files: DataFrame) -> DataFrame:
     return by_dataset.unionByName(roots).unionByName(skipped)
 
 
-def bad_records(files: DataFrame, dialect: str | CsvDialect = BACKSLASH) -> DataFrame:
-    """Records an importer would reject: wrong field count, or a value that
-    does not fit its header type (Int/Long integers; Float/Double decimal
-    numbers, NaN or Infinity)."""
-    r = dataset_records(files, dialect)
+def record_problem() -> Column:
+    """Why an importer would reject a record of ``dataset_records``: ``field
+    count``, ``type`` (a value that does not fit its header type: Int/Long
+    integers; Float/Double decimal numbers, NaN or Infinity) or null."""
     fits = F.forall(F.arrays_zip(F.col("fields").alias("v"), F.col("types").alias("t")),
                     lambda z: fits_type(z["v"], z["t"]))
-    problem = F.when(~F.col("well_formed"), "field count").when(~fits, "type")
-    return (r.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return F.when(~F.col("well_formed"), "field count").when(~fits, "type")
+
+
+def bad_records(files: DataFrame, dialect: str | CsvDialect = BACKSLASH) -> DataFrame:
+    """Records an importer would reject, with the problem (see :func:`record_problem`)."""
+    return (dataset_records(files, dialect).withColumn("problem", record_problem())
+            .where(F.col("problem").isNotNull())
             .select("root", "dataset", "path", "record", "problem"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import BACKSLASH
 from tablegraph.operators import bundle_checks as bc
+from tablegraph.operators.bundle_mending import merge_bundles, repair_bundles
 from tablegraph.operators.graph_analysis import connected_components as components
 from tablegraph.operators.graph_analysis import pagerank as rank
 from tablegraph.session import fresh_dir
@@ -92,6 +93,20 @@ def bundle_bad_rows(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(quarantine)
 
 
+def bundle_repair(spark: SparkSession, tables_dir: str, out: str | None = None,
+                  quarantine: str | None = None) -> DataFrame:
+    """A copy of every bundle root that the importer accepts, and per dataset
+    what was set aside."""
+    return repair_bundles(bundle_files(spark, tables_dir), out or fresh_dir(spark, "repaired"),
+                          quarantine or fresh_dir(spark, "quarantine"), DIALECT)
+
+
+def bundle_merge(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """All bundle roots as one import set, since an import replaces the whole
+    database."""
+    return merge_bundles(bundle_files(spark, tables_dir), out or fresh_dir(spark, "merged"), DIALECT)
+
+
 def graph_dataset_names(specs: DataFrame, graph_name: str) -> DataFrame:
     """The directory names a graph's specs produce."""
     name = F.when(F.col("kind") == "node", F.concat(F.lit("node_"), F.col("label"))).otherwise(
