@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import (chat, exact_dedup, line_dedup, mixing, packing, pii, quality,
-                            repeated_text, simhash, toxicity)
+from tablegraph.llm import (chat, exact_dedup, filter_audit, line_dedup, mixing, packing, pii, quality,
+                            ranked_search, repeated_text, similarity_join, simhash, toxicity)
 
 FOLDS = 5
 
@@ -118,6 +118,24 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(_documents(spark, tables_dir))
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 0.8 of their 5-word shingles."""
+    return similarity_join.similar_documents(_documents(spark, tables_dir))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by its terms, to see
+    which parts of the corpus give answers away."""
+    return ranked_search.search(_documents(spark, tables_dir),
+                                spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order."""
+    return filter_audit.audit_filters(_documents(spark, tables_dir),
+                                      spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digests of conversations, from their text and loss ranges alone."""
     for b in batches:
