@@ -13,8 +13,10 @@ Texts are independent: one pass, no shuffle.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +27,7 @@ Span = tuple[int, int, int]  # start, place in KINDS, end (exclusive), in code p
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
@@ -37,15 +39,17 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?a:" + "|".join(DIGIT_WORDS) + ")"  # without case, but only of A-Z
 _SPELLED = re.compile(rf"\b{_DIGIT}\b", re.I)
-_AT = r"\s*[(\[{<]\s*at\s*[)\]}>]\s*|\s+at\s+"
+_AT = r"\s*[(\[{<]\s*at\s*[)\]}>]\s*"
 _DOT = r"\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+"
 _PLAIN_LETTERS = str.maketrans(LOOK_ALIKES | {chr(c): chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)})
 # Spelled digits in a row, and a spelled plus before digits of either kind.
 _DIGITS = re.compile(rf"\b(?:plus[\s-]+)?{_DIGIT}(?:[\s-]+{_DIGIT})*\b"
                      r"|\bplus[\s-]+(?=[0-9])", re.I)
-# The signs of an address whose parts stand around them.
+# The signs of an address whose parts stand around them. A bare "at" is an
+# ordinary word ("met at example.com") unless a disguised dot follows.
 _SIGNS = re.compile(
-    rf"(?P<at>(?<=[A-Za-z0-9_%+-])(?:{_AT})(?=[A-Za-z0-9-]+(?:{_DOT}|\.)[A-Za-z0-9-]))"
+    rf"(?P<at>(?<=[A-Za-z0-9_%+-])(?:{_AT}(?=[A-Za-z0-9-]+(?:{_DOT}|\.)[A-Za-z0-9-])"
+    rf"|\s+at\s+(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?:{_DOT})[A-Za-z0-9-])))"
     rf"|(?P<dot>(?<=[A-Za-z0-9-])(?:{_DOT})(?=[A-Za-z0-9-]))", re.I)
 _SIGN_HINT = re.compile(r"[(\[{<]\s*(?:at|dot)\b|\sat\s|\sdot\s", re.I)
 
@@ -126,6 +130,12 @@ class _Rewritten:
         return old_end + at - new_end
 
 
+def _touched(spans: list[Span], start: int, end: int) -> slice:
+    """Which of ``spans``, sorted and apart from each other, overlap a stretch."""
+    first = bisect_right(spans, start, key=itemgetter(2))
+    return slice(first, max(first, bisect_left(spans, end, key=itemgetter(0))))
+
+
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that shows only once disguises are rewritten, as spans of
     the original text that touch no plain span of the same kind.
@@ -133,7 +143,8 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     Each rewriting reads what the one before has left, so disguises may be
     combined. Numbers count as first found, since a later rewriting may add a
     word beside them; of emails that overlap, the one found last is whole."""
-    found: list[Span] = []
+    found: list[list[Span]] = [[] for _ in KINDS]
+    known = [[s for s in plain if s[1] == kind] for kind in range(len(KINDS))]
     clear, steps = text, []
 
     def look() -> None:
@@ -141,12 +152,11 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
             a, z = start, end
             for step in reversed(steps):
                 a, z = step.origin(a, False), step.origin(z, True)
-            if text[a:z] == clear[start:end] \
-                    or any(kind == q and a < y and x < z for x, q, y in plain):
+            if text[a:z] == clear[start:end] or known[kind][_touched(known[kind], a, z)]:
                 continue  # nothing in it was disguised, or known
-            same = [s for s in found if s[1] == kind and a < s[2] and s[0] < z]
-            if kind == 0 or not same:
-                found[:] = [s for s in found if s not in same] + [(a, kind, z)]
+            same = _touched(found[kind], a, z)
+            if kind == 0 or not found[kind][same]:
+                found[kind][same] = [(a, kind, z)]
 
     if not text.isascii():
         clear = text.translate(_PLAIN_LETTERS)
@@ -159,7 +169,7 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
                 clear = step.text
                 steps.append(step)
                 look()
-    return sorted(found)
+    return sorted(chain(*found))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ what they cover. All names, addresses and numbers are made up for the test."""
 
 import random
 import re
+import time
 
 from tablegraph.llm import pii
 
@@ -70,3 +71,18 @@ def test_rows(spark):
     assert sorted(len(r.spans) for r in got) == [0, 0, 1, 1]
     assert tuple(got[0].spans[0]) == ("email", 2, 8, False)
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_ordinary_sentences_are_no_emails():
+    for text in ("See the docs at python.org", "We met at example.com", "He arrived at 10.30"):
+        assert pii.find_disguised(text, pii.find_plain(text)) == []
+    text = "Write to joe at mail.example dot org"  # made up for the test
+    assert pii.find_disguised(text, []) == [(9, 0, len(text))]
+
+
+def test_long_texts_take_linear_time():
+    start = time.perf_counter()
+    assert pii.find_plain("7" * 1_000_000) == []
+    text = "joe (at) example (dot) org, " * 20_000  # made up for the test
+    assert len(pii.find_disguised(text, [])) == 20_000
+    assert time.perf_counter() - start < 20
