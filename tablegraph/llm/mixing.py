@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tablegraph.operators.joins import join_small
 from tablegraph.session import materialize
 
+MAX_RATE = 100.0  # copies of a document on average, at most
+
 
 def _uniform(seed: int, *cols: str) -> Column:
     """A number in [0, 1) hashed from the seed and the columns."""
@@ -39,14 +41,15 @@ def _poisson_cdf(rate: Column) -> Column:
 
 
 def source_rates(docs: DataFrame, weights: dict[str | None, float] | None = None,
-                 size: float = 1.0) -> DataFrame:
+                 size: float = 1.0, max_rate: float = MAX_RATE) -> DataFrame:
     """``(source, rate)``: how often documents of each source are repeated on
     average so that source shares, in bytes of text, meet ``weights``.
 
     ``weights`` need not sum to 1; sources it does not name get none. Without
     weights, shares follow the square root of the sources' sizes, which lifts
     small sources and tames large ones. ``size`` is the size of the mix
-    relative to the input.
+    relative to the input. No rate exceeds ``max_rate``: a source too small for
+    its share falls short of it instead of being repeated without end.
     """
     sizes = docs.groupBy("source").agg(
         F.sum(F.octet_length(F.coalesce(F.col("text"), F.lit(""))) + 1).alias("size"))
@@ -60,30 +63,29 @@ def source_rates(docs: DataFrame, weights: dict[str | None, float] | None = None
     sizes, total = materialize(sizes, "source_sizes", [F.sum("size").alias("size"),
                                                       F.sum("weight").alias("weight")])
     scale = size * (total["size"] or 0) / (total["weight"] or 1.0)
-    return sizes.select("source", (F.col("weight") / F.col("size") * scale).alias("rate"))
+    return sizes.select("source", F.least(F.col("weight") / F.col("size") * scale,
+                                          F.lit(float(max_rate))).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
-                size: float = 1.0, seed: int = 0) -> DataFrame:
+                size: float = 1.0, seed: int = 0, max_rate: float = MAX_RATE) -> DataFrame:
     """``docs`` resampled to the target weights and shuffled, with all its
-    columns and ``copy_number`` (from 1).
+    columns and ``copy_number`` (from 1), which replaces a column of that name.
 
     A null source is a source of its own. Null and empty texts count as one
     byte, so sources made of them are kept too. Rows that repeat an id are
     repeated equally often. See ``source_rates`` for the weights.
     """
-    rates = source_rates(docs.select(F.col("source").cast("string").alias("source"), "text"),
-                         weights, size)
-    rates, _ = materialize(rates.select(F.col("source").alias("_mix_source"),
-                                        _poisson_cdf(F.col("rate")).alias("_mix_cdf")),
-                           "source_rates")
-    draw = _uniform(seed, "doc_id")
-    copies = (join_small(docs.withColumn("_mix_draw", draw), rates,
-                         F.col("source").cast("string").eqNullSafe(F.col("_mix_source")))
-              .withColumn("_mix_n", F.size(F.filter("_mix_cdf", lambda p: p <= F.col("_mix_draw"))))
-              .where("_mix_n > 0")
-              .select(*[docs[c] for c in docs.columns if c != "copy_number"],
-                      F.explode(F.sequence(F.lit(1), F.col("_mix_n"))).alias("copy_number")))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy_number", F.octet_length("text"))
-    return (copies.withColumn("_mix_place", place).repartition("_mix_place")
-            .sortWithinPartitions("_mix_place").drop("_mix_place"))
+    source = F.col("source").cast("string")
+    rates = source_rates(docs.select(source.alias("source"), "text"), weights, size, max_rate)
+    rates, _ = materialize(rates.select(F.col("source").alias("name"),
+                                        _poisson_cdf(F.col("rate")).alias("cdf")), "source_rates")
+    # The document stays in one column, apart from the names used here.
+    whole = F.struct(*[docs[c] for c in docs.columns if c != "copy_number"]).alias("doc")
+    drawn = docs.select(whole, source.alias("source"), _uniform(seed, "doc_id").alias("draw"))
+    copies = (join_small(drawn, rates, F.col("source").eqNullSafe(F.col("name")))
+              .withColumn("n", F.size(F.filter("cdf", lambda p: p <= F.col("draw")))).where("n > 0")
+              .select("doc", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy_number")))
+    place = F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy_number", F.octet_length("doc.text"))
+    return (copies.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+            .select("doc.*", "copy_number"))

@@ -43,3 +43,13 @@ def test_odd_rows(spark):
                                  "doc_id long, text string, source string")
     assert mixing.mix_sources(docs, size=20.0).count() > 3
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_tiny_source_and_clashing_names(spark):
+    docs = spark.createDataFrame([(0, "", "tiny"), *[(i, "x" * 100_000, "large") for i in range(1, 60)]],
+                                 "doc_id long, text string, source string").selectExpr(
+        "*", "1 as _mix_draw", "2 as n", "3 as name", "4 as cdf", "5 as doc", "6 as place", "7 as draw")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "copy_number"]
+    assert 50 < mixed.where("source = 'tiny'").count() < 150  # its share would take thousands
+    assert mixed.select("_mix_draw", "n", "name", "cdf", "doc", "place", "draw").distinct().count() == 1
