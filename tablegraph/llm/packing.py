@@ -38,6 +38,7 @@ POPULATION = 4
 _CACHE = 1_000_000  # words whose ids a worker remembers
 # How byte-level vocabularies split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_MARK = "<|endoftext|>"  # a token of its own, whose id follows those of the ranks
 _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 
 
@@ -52,14 +53,14 @@ class WordIds(dict):
 
     def __init__(self, ranks: str):
         super().__init__()
-        pairs = (line.split() for line in ranks.splitlines())
+        pairs = [line.split() for line in ranks.splitlines()]
         self.encoding = tiktoken.Encoding(
-            "words", pat_str=WORDS, special_tokens={},
+            "words", pat_str=WORDS, special_tokens={END_MARK: len(pairs)},
             mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs})
         self.marks = {m: self._encode(m) for m in ".,"}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if word[-1] in self.marks and word[-2:-1].isalpha():  # always a token of its own
@@ -68,7 +69,7 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if not text or _UNEVEN.search(text):
+        if not text or END_MARK in text or _UNEVEN.search(text):
             return self._encode(text)
         if len(self) > _CACHE:
             self.clear()

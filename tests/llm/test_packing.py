@@ -13,14 +13,13 @@ def test_ids_come_back_and_sequences_are_gapless(spark, monkeypatch):
     rng = np.random.default_rng(3)
     # Invented words; some texts carry white space that must not be lost.
     texts = [" ".join(f"wö{x}," for x in rng.integers(0, 900, n)) for n in rng.integers(1, 60, 150)]
-    texts += [None, "", "  two  blanks \n\n", "a\nb\r\n c", "x  y", "it's <|endoftext|> 's", "same",
+    texts += [None, "", "  two  blanks \n\n", "a\nb\r\n c", "x  y", "it's <|endoftext|> 's", "a<|endoftext|><|endoftext|>b c", "same",
               "same", "tail\n", "\nhead", "a b c", "word " * 500]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(0, "again")],
                                  "doc_id long, text string").selectExpr("*", "9 as piece", "9 as ids")
     rows = packing.pack_documents(docs, length=128).collect()
 
     tok = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tok.encode_special_tokens = True
     want = [tok.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
     for i, ids in list(enumerate(want))[1:]:
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
