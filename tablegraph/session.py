@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Frees the shuffle files of a query as soon as it has run.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Folders written by ``materialize`` in this process.
 _made: set[str] = set()
 
@@ -65,7 +67,8 @@ def materialize(df, name: str, metrics=None):
     """Write ``df`` once as Parquet under the scratch root and read it back.
 
     This cuts the lineage of iterative jobs: a lost executor only costs the
-    recomputation since the last written table. ``metrics`` are aggregate
+    recomputation since the last written table. The shuffle files behind it
+    are freed at once, since only the table is read from then on. ``metrics`` are aggregate
     columns observed in the same write job; they are returned with the
     table (as a dict, or None when not asked for).
     """
@@ -77,7 +80,12 @@ def materialize(df, name: str, metrics=None):
     if metrics:
         obs = Observation()
         df = df.observe(obs, *metrics)
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.select("*").write.parquet(path)  # a new query, which sees the setting
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     _made.add(path)
     table = spark.read.parquet(path)
     table.materialized_path = path
