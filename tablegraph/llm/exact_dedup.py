@@ -7,8 +7,9 @@ documents that pass the first two steps have their whole text normalised and
 hashed. Texts count as equal when they are identical after lower-casing A-Z.
 
 All groupings aggregate before they shuffle, so a group holding a large share
-of the rows costs one row per task. The shuffles of the first two steps carry
-ids and numbers, no text.
+of the rows costs one row per task. The groups that survive a step reach the
+documents as bitmaps of bounded size, so no text is ever shuffled to find them;
+a document that passes by chance is told apart by its full hash.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.llm.texts import fold_ascii_case, keyed_rows, without
+from tablegraph.llm.texts import fold_ascii_case, keyed_rows, mark_possible, without
 from tablegraph.session import materialize
 
 HEAD_CHARS = 64
@@ -37,22 +38,19 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     and text, counts twice in ``group_size`` but is listed once. Null ids are
     never kept over others; a group of null ids only has a null ``keep_id``.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     # A-Z and a-z have equal lengths, so the length needs no normalising.
-    sizes = docs.select("doc_id", F.octet_length(text).alias("size"),
-                        F.xxhash64(fold_ascii_case(F.substring(text, 1, HEAD_CHARS)))
-                        .alias("head"))
-    sizes, _ = materialize(sizes, "text_sizes")
-    shared = sizes.groupBy("size").count().where("count > 1").select("size")
-    same_size = sizes.join(shared, "size")
-    heads = same_size.groupBy("size", "head").count().where("count > 1").select("size", "head")
-    left, _ = materialize(same_size.join(heads, ["size", "head"])
-                          .select(F.col("doc_id").alias("_id")).distinct(), "same_heads")
+    docs = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"),
+                       F.octet_length(text).alias("size"),
+                       F.xxhash64(fold_ascii_case(F.substring(text, 1, HEAD_CHARS))).alias("head"))
+    sizes, _ = materialize(docs.select("size", "head"), "text_sizes")
+    shared = sizes.groupBy("size").count().where("count > 1")
+    same_size, _ = mark_possible(sizes, ["size"], shared)
+    heads = same_size.where("_possible").groupBy("size", "head").count().where("count > 1")
+    same_head, _ = mark_possible(docs, ["size", "head"], heads)
     hashed, _ = materialize(
-        docs.join(left, docs["doc_id"].eqNullSafe(left["_id"]), "left_semi")
-        .select("doc_id", text_digest(F.col("text")).alias("text_sha256")),
-        "text_hashes")
+        same_head.where("_possible")
+        .select("doc_id", text_digest(F.col("text")).alias("text_sha256")), "text_hashes")
     groups = (hashed.groupBy("text_sha256")
               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .where("group_size > 1"))
@@ -64,4 +62,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, one with the largest
     ``doc_id``. Rows with a null id stay only where no other has their text."""
     keyed = keyed_rows(docs, F.col("doc_id"))
-    return without(keyed, duplicate_groups(keyed, "_row").where("doc_id < keep_id"))
+    return without(keyed, duplicate_groups(keyed, keyed.columns[-1]).where("doc_id < keep_id"))

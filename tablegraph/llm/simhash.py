@@ -33,7 +33,8 @@ from tablegraph.session import materialize
 SEED = 42
 BLOCKS = 4
 SIDE = 64 // BLOCKS + 1  # possible population counts of one block
-CELL_POINTS = 1024  # points of one tile, and of its neighbours, in one cell
+CELL_POINTS = 1024  # points of one tile, and of its neighbours, in one cell: at least
+MOST_CELL_POINTS = 1 << 18  # and at most, however many points there are
 _STEP = 1 << 16  # shingles whose bits are counted at once
 
 
@@ -193,7 +194,9 @@ def near_fingerprints(points: DataFrame, radius: int = 2) -> DataFrame:
     padded, guests = np.pad(crowd, radius), np.zeros_like(crowd)
     for s in steps:
         guests += padded[tuple(slice(radius - d, radius - d + SIDE) for d in s)]
-    sides = [-(-x.reshape(-1, order="F") // CELL_POINTS) for x in (crowd, guests)]
+    # Cells grow with the table, or else each point would be copied to ever more of them.
+    cell = min(MOST_CELL_POINTS, max(CELL_POINTS, int(crowd.sum()) >> 10))
+    sides = [-(-x.reshape(-1, order="F") // cell) for x in (crowd, guests)]
     return (points.select("fp").mapInArrow(_cell_rows(steps, *sides),
                                            "cell long, home boolean, fp long")
             .repartition("cell").sortWithinPartitions("cell")
@@ -225,5 +228,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     """``docs`` with one row of each group of near duplicates, one with the least
     ``doc_id``. Rows with a null id stay only in groups without any other."""
     keyed = keyed_rows(docs, F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"))
-    found = near_duplicates(keyed, shingle, radius, "_row")
+    found = near_duplicates(keyed, shingle, radius, keyed.columns[-1])
     return without(keyed, found.where("doc_id <> component_id"))
