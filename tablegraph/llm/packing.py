@@ -35,7 +35,7 @@ ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 12
 POPULATION = 4
-_CACHE = 1_000_000  # words whose ids a worker remembers
+_CACHE = 200_000  # words whose ids a worker remembers
 # How byte-level vocabularies split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_MARK = "<|endoftext|>"  # a token of its own, whose id follows those of the ranks
@@ -187,9 +187,21 @@ def evolve(lengths: np.ndarray, capacity: int, seed: list[int],
     return people[0]
 
 
+def _own_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The pieces of full length, each with a sequence of its own."""
+    return (pieces.where(F.col("length") >= capacity)
+            .withColumns({"sequence_id": -1 - F.col("piece_id"), "offset": F.lit(0).cast("long")}))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """A place for every piece: ``piece_id``, ``sequence_id`` and ``offset``.
     Sequences are gapless from 0; pieces of full length get their own."""
+    alone = _own_sequences(pieces, capacity).select("piece_id", "sequence_id", "offset")
+    return _pack_short(pieces, capacity).unionByName(alone)
+
+
+def _pack_short(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Places of the pieces that are shorter than a sequence."""
     short = pieces.where(F.col("length") < capacity).select("piece_id", "length")
     pools = max(1, -(-short.count() // POOL))
     # About POOL pieces each, dealt by a hash of a unique id.
@@ -239,12 +251,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                                        pa.array(starts - starts[first])],
                                       ["piece_id", "sequence_id", "offset"])
 
-    packed = dealt.join(best, "pool").mapInArrow(
+    return dealt.join(best, "pool").mapInArrow(
         places, "piece_id long, sequence_id long, offset long")
-    alone = (pieces.where(F.col("length") >= capacity)
-             .select("piece_id", (-1 - F.col("piece_id")).alias("sequence_id"),
-                     F.lit(0).cast("long").alias("offset")))
-    return packed.unionByName(alone)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -263,4 +271,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None,
     repeated rows are packed as often as they occur. An empty table gives no
     sequences."""
     pieces = cut_documents(docs, read_tokenizer(tokenizer), length)
-    return pieces.join(pack_pieces(pieces, length), "piece_id").drop("piece_id")
+    # Full pieces need no partner, so their tokens, often most of them, stay in place.
+    short = pieces.where(F.col("length") < length).join(_pack_short(pieces, length), "piece_id")
+    return short.unionByName(_own_sequences(pieces, length)).drop("piece_id")

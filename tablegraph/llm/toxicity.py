@@ -64,7 +64,7 @@ class _Features:
     def __call__(self, text: str | None) -> np.ndarray:
         words = WORD.findall((text or "").lower())
         hits = np.zeros(self.width)
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 200_000:
             self.known.clear()
         for word, n in Counter(words).items():
             found = self.known.get(word)
