@@ -31,6 +31,7 @@ MAX_ROWS = 20_000
 MAX_VOTERS = 96
 MIN_TEXTS = 4  # toxic texts that must show a sign
 MIN_GAIN = 18.0  # log-likelihood a sign must add over all its toxic texts
+SIGNS_HELD = 50_000  # counted at once by a worker
 VOTE = 0.06  # strength at which a sign counts as a vote
 
 
@@ -64,7 +65,7 @@ class _Features:
     def __call__(self, text: str | None) -> np.ndarray:
         words = WORD.findall((text or "").lower())
         hits = np.zeros(self.width)
-        if len(self.known) > 200_000:
+        if len(self.known) > 1_000_000:
             self.known.clear()
         for word, n in Counter(words).items():
             found = self.known.get(word)
@@ -79,9 +80,17 @@ COUNTS = ("clean_texts", "toxic_texts", "clean_words", "toxic_words")
 
 
 def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts and words that show each sign, summed within a batch."""
+    """Texts and words that show each sign, summed over some texts at a time,
+    so that a worker never holds more than about ``SIGNS_HELD`` signs."""
+    def flush() -> pa.RecordBatch:
+        names = list(words[0].keys() | words[1].keys())
+        return pa.record_batch([pa.array(names, pa.string()),
+                                *[pa.array([c[s] for s in names], pa.int64())
+                                  for c in (*texts, *words)]],
+                               ["sign", *COUNTS])
+
+    texts, words = (Counter(), Counter()), (Counter(), Counter())
     for b in batches:
-        texts, words = (Counter(), Counter()), (Counter(), Counter())
         for text, toxic in zip(b.column("text"), b.column("toxic").to_pylist()):
             own: Counter = Counter()
             for word, n in Counter(WORD.findall((text.as_py() or "").lower())).items():
@@ -89,11 +98,10 @@ def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own[s] += n
             texts[toxic].update(own.keys())
             words[toxic].update(own)
-        names = list(words[0].keys() | words[1].keys())
-        yield pa.record_batch([pa.array(names, pa.string()),
-                               *[pa.array([c[s] for s in names], pa.int64())
-                                 for c in (*texts, *words)]],
-                              ["sign", *COUNTS])
+            if len(words[0]) + len(words[1]) > SIGNS_HELD:
+                yield flush()
+                texts, words = (Counter(), Counter()), (Counter(), Counter())
+    yield flush()
 
 
 def _find_voters(sample: DataFrame) -> tuple[str, ...]:
