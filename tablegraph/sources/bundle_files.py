@@ -21,19 +21,21 @@ shuffled; the metadata side is broadcast after its row count is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import BACKSLASH, CsvDialect, dialect as as_dialect, fits_type
 from tablegraph.functions.headers import parse_header_fields
 from tablegraph.operators.joins import join_small
-from tablegraph.session import path_kind
+from tablegraph.session import child_names, path_kind
 
 _LAYOUT = r"^(.*?)/((?:node_|rel_)[^/]*)/(.+)$"
 
 
-def list_bundle_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every visible file under ``root`` as a files table.
+def list_bundle_files(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Every visible file under ``root``, one folder or several, as a files table.
 
     Spark's file listing skips names starting with ``_`` or ``.`` (commit
     markers, checksums), which are never parsed anyway.
@@ -213,19 +215,28 @@ class BundleError(ValueError):
     """A bundle or dataset that cannot be loaded as the importer would."""
 
 
-def _one_header(spark: SparkSession, dataset_dir: str, dialect: CsvDialect):
-    """The parsed header of a dataset; reads ``headers/`` and nothing else."""
-    folder = dataset_dir.rstrip("/")
-    name, heads = folder.rpartition("/")[2], f"{folder}/headers"
-    found = None
-    if path_kind(spark, heads) == "dir":
-        # The dataset is known here, so names of its parent folders don't count.
+def _headers(spark: SparkSession, folder: str, datasets: list[str],
+             dialect: CsvDialect) -> dict[str, Row]:
+    """The parsed header of each of the ``datasets`` in ``folder``. Reads their
+    ``headers/`` folders and nothing else; fails unless each holds one file."""
+    heads = [f"{folder}/{name}/headers" for name in datasets]
+    heads = [path for path in heads if path_kind(spark, path) == "dir"]
+    status, found = {}, {}
+    if heads:
+        # The datasets are known here, so names of their parent folders don't count.
         files = list_bundle_files(spark, heads).withColumn(
-            "path", F.concat(F.lit(f"bundle/{name}/headers/"), F.regexp_extract("path", r"([^/]*)$", 1)))
-        found = dataset_headers(files, dialect).collect()
-    if not found or manifest(files).first().status != "ok":
-        raise BundleError(f"{dataset_dir}: {manifest(files).first().status if found else 'missing header'}")
-    return found[0]
+            "path", F.concat(F.lit("bundle/"), F.regexp_extract("path", r"([^/]+/headers/[^/]+)$", 1)))
+        status = {r.dataset: r.status for r in manifest(files).collect()}
+        found = {r.dataset: r for r in dataset_headers(files, dialect).collect()}
+    bad = [f"{name} ({status.get(name, 'missing header')})" for name in datasets if name not in found]
+    if bad:
+        raise BundleError(f"{folder}: {', '.join(bad)}")
+    return found
+
+
+def _one_header(spark: SparkSession, dataset_dir: str, dialect: CsvDialect) -> Row:
+    folder, _, name = dataset_dir.rstrip("/").rpartition("/")
+    return _headers(spark, folder, [name], dialect)[name]
 
 
 def _spark_type(importer_type: str, default: str = "string") -> str:
@@ -270,38 +281,65 @@ def read_edges(spark: SparkSession, dataset_dir: str, dialect: str | CsvDialect
           for i, n in props])
 
 
+def malformed_records(spark: SparkSession, dataset_dir: str,
+                      dialect: str | CsvDialect = "rfc4180",
+                      types: dict[str, str] | None = None) -> DataFrame:
+    """The records of a dataset that its readers leave out or cannot read in full.
+
+    Columns: ``reason``, either ``field count`` or ``value of <column>`` (the
+    first one that does not fit), ``record`` (raw text, for a wrong field count)
+    and ``fields``. ``types`` are those given to ``read_nodes`` or ``read_edges``.
+    An empty result proves that reading loses nothing.
+    """
+    head, recs = read_dataset(spark, dataset_dir, dialect)
+    reason = F.when(~F.col("well_formed"), F.lit("field count"))
+    for i, (name, kind) in enumerate(zip(head.names, head.types)):
+        value = F.try_element_at("fields", F.lit(i + 1))
+        wanted = (types or {}).get(name, _spark_type(kind) if head.kind == "node" else "string")
+        unfit = value.isNotNull() & value.try_cast(wanted).isNull()
+        if head.kind == "node":
+            unfit = unfit | ~fits_type(value, F.lit(kind))
+        reason = reason.when(unfit, F.lit(f"value of {name or kind}"))
+    return (recs.select(reason.alias("reason"), "record", "fields")
+            .where(F.col("reason").isNotNull()))
+
+
 def read_graph(spark: SparkSession, root: str,
                dialect: str | CsvDialect = "rfc4180") -> tuple[DataFrame, DataFrame]:
     """Load every ``node_*`` and ``rel_*`` dataset under ``root`` as one graph.
 
     Returns ``nodes(label, id)`` and ``edges(rel_type, src_label, src,
-    dst_label, dst)``. Other entries are ignored; a root without a node
-    dataset, or a dataset without exactly one header, is an error. A root
-    without edge datasets gives an empty edge table.
+    dst_label, dst)``. Part files are streamed, so they may be of any size.
+    Other entries are ignored; a root without a node dataset, or a dataset
+    without exactly one header, is an error. A root without edge datasets gives
+    an empty edge table.
     """
-    from tablegraph.operators.bundle_checks import bundle_edges, bundle_nodes
-
     d = as_dialect(dialect)
-    files = list_bundle_files(spark, root)
-    m = manifest(files).collect()
-    if not any(r.kind == "node" for r in m):
+    root = root.rstrip("/")
+    names = [n for n in child_names(spark, root)
+             if n.startswith(("node_", "rel_")) and path_kind(spark, f"{root}/{n}") == "dir"]
+    if not any(n.startswith("node_") for n in names):
         raise BundleError(f"{root}: no node datasets")
-    bad = [f"{r.dataset} ({r.status})" for r in m if r.status != "ok"]
-    if bad:
-        raise BundleError(f"{root}: {', '.join(bad)}")
-    nodes = bundle_nodes(files, d).select("label", "id")
-    edges = bundle_edges(files, d).select(
-        "rel_type", F.col("source_label").alias("src_label"), F.col("start_id").alias("src"),
-        F.col("target_label").alias("dst_label"), F.col("end_id").alias("dst"))
+    nodes = spark.createDataFrame([], "label string, id string")
+    edges = spark.createDataFrame(
+        [], "rel_type string, src_label string, src string, dst_label string, dst string")
+    for name, head in _headers(spark, root, names, d).items():
+        recs = read_parts(spark, f"{root}/{name}", len(head.header_fields), d).where("well_formed")
+
+        def at(pos: int | None) -> Column:
+            return (F.try_element_at("fields", F.lit(pos)) if pos else F.lit(None)).cast("string")
+
+        if head.kind == "node":
+            nodes = nodes.unionByName(recs.select(F.lit(head.name).alias("label"),
+                                                  at(head.id_pos).alias("id")))
+        else:
+            edges = edges.unionByName(recs.select(
+                F.lit(head.rel_type).alias("rel_type"),
+                F.lit(head.source_label).alias("src_label"), at(head.start_pos).alias("src"),
+                F.lit(head.target_label).alias("dst_label"), at(head.end_pos).alias("dst")))
     return nodes, edges
 
 
-# A field value that marks null when reading with Spark's CSV source: an
-# unquoted empty field is null and '""' the empty string only if the null
-# marker is something else.
-_NULL_MARK = "\u0001"
-
-
 def read_parts(spark: SparkSession, folder: str, n_fields: int,
                dialect: str | CsvDialect = "rfc4180") -> DataFrame:
     """Records of the headerless CSV parts in a folder as ``f1..fN`` text columns, streamed.
@@ -312,12 +350,15 @@ def read_parts(spark: SparkSession, folder: str, n_fields: int,
     and ``record`` holds its raw text.
     """
     d = as_dialect(dialect)
+    # An unquoted empty field is null and '""' the empty string only if something
+    # else marks null; a new random mark occurs in no file.
+    null_mark = uuid4().hex
     schema = ", ".join([f"f{i + 1} string" for i in range(n_fields)] + ["_bad string"])
     df = (spark.read.schema(schema)
           .option("header", "false").option("multiLine", "true").option("lineSep", "\n")
           .option("quote", '"').option("escape", d.escape).option("encoding", "UTF-8")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("nullValue", _NULL_MARK).option("mode", "PERMISSIVE")
+          .option("nullValue", null_mark).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_bad")
           .option("pathGlobFilter", "*.csv").csv(folder))
     cols = [F.col(f"f{i + 1}") for i in range(n_fields)]
