@@ -8,9 +8,10 @@ aggregate plain longs. Every iteration writes its result as a table in the
 session's shared checkpoint folder, which cuts the growing lineage, lets a
 lost executor's work be recomputed from the last table, and measures
 convergence in the same job (an observed metric), so one job runs per
-iteration; the table it replaces is then deleted. Edges are joined to vertex
-values by plain joins, so that adaptive execution can split the edges of a
-vertex that has very many.
+iteration; the table it replaces is then deleted. Tables that grow with the
+graph are joined by sorting: a broadcast would collect them on the driver, in
+every iteration anew. Adaptive execution can split the edges of a vertex that
+has very many.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def _edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
                         F.col("id").alias("start_id"), F.col("vid").alias("src"))
     t = vertices.select("root", F.col("label").alias("target_label"),
                         F.col("id").alias("end_id"), F.col("vid").alias("dst"))
-    return (edges.join(s, ["root", "source_label", "start_id"])
-            .join(t, ["root", "target_label", "end_id"])
+    return (edges.join(s.hint("merge"), ["root", "source_label", "start_id"])
+            .join(t.hint("merge"), ["root", "target_label", "end_id"])
             .select("root", "src", "dst"))
 
 
@@ -89,59 +90,50 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("root", "label", "id", "component_label", "component_id"))
 
 
-# Vertex attributes carried through each PageRank step with the rank itself;
-# all fixed-width, so the step aggregates by hashing. ``rid`` stands for the
-# root: the least vertex id in it.
-_CARRIED = [("rid", "bigint"), ("n", "bigint"), ("sink", "boolean"), ("old", "double")]
-
-
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
              tol: float = 5e-5, max_iter: int = 1000) -> DataFrame:
     """Stationary PageRank per root over directed edges.
 
     Parallel edges weigh by their multiplicity and self-loops count. The
     mass of vertices without out-edges is spread evenly over the root, so
-    each root's scores sum to 1. Power iteration stops once no score moves
-    by more than ``tol`` relative to itself; the remaining error is then at
-    most about ``tol * damping / (1 - damping)`` relative.
+    each root's scores sum to 1.
+
+    All vertices of a root get the same share of that mass and of the random
+    jumps, so its scores are in proportion to the solution of
+    ``r = 1 + damping * (what r sends along the edges)``. Power iteration
+    solves that, and the scores are scaled to their root's sum once at the
+    end. On graphs without cycles it is exact after as many steps as the
+    longest path has edges. Otherwise it stops once no value moves by more
+    than ``tol`` relative to itself; the remaining error is then at most
+    about ``tol * damping / (1 - damping)`` relative.
     """
     v = _vertices(nodes)
-    n = v.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min("vid").alias("rid"))
-    w, _ = materialize(_edges(edges, v).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")),
-                       "edge_counts")
-    outdeg = w.groupBy("src").agg(F.sum("m").alias("deg"))
-    wn, _ = materialize(w.join(outdeg, "src").select("src", "dst",
-                                                     (F.col("m") / F.col("deg")).alias("w")),
-                        "rank_weights")
-    has_out = outdeg.select(F.col("src").alias("vid"), F.lit(False).alias("sink"))
-    ranks, _ = materialize(
-        v.join(n, "root").join(has_out, "vid", "left")
-        .select("rid", "vid", "n", F.coalesce("sink", F.lit(True)).alias("sink"),
-                (F.lit(1.0) / F.col("n")).alias("r")),
-        "ranks")
-    written = ranks
+    counts, _ = materialize(
+        _edges(edges, v).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")), "edge_counts")
+    outdeg = counts.groupBy("src").agg(F.sum("m").alias("deg"))
+    weights, _ = materialize(
+        counts.join(outdeg.hint("merge"), "src")
+        .select("src", "dst", (damping * F.col("m") / F.col("deg")).alias("w")), "rank_weights")
+    discard(counts)
+    written, ranks = None, v.select("vid", F.lit(1.0).alias("r"))
     for _ in range(max_iter):
-        msgs = (wn.join(ranks.select(F.col("vid").alias("src"), "r"), "src")
+        sent = (weights.join(ranks.withColumnRenamed("vid", "src").hint("merge"), "src")
                 .select(F.col("dst").alias("vid"), (F.col("w") * F.col("r")).alias("c"),
-                        *[F.lit(None).cast(t).alias(k) for k, t in _CARRIED]))
-        own = ranks.select("vid", F.lit(0.0).alias("c"), "rid", "n", "sink",
-                           F.col("r").alias("old"))
-        gathered = (own.unionByName(msgs).groupBy("vid")
-                    .agg(F.sum("c").alias("c"), *[F.max(k).alias(k) for k, _ in _CARRIED]))
-        sink_mass = (ranks.where(F.col("sink")).groupBy("rid")
-                     .agg(F.sum("r").alias("sink_mass")))
-        new_r = ((1 - damping) / F.col("n")
-                 + damping * (F.col("c") + F.coalesce("sink_mass", F.lit(0.0)) / F.col("n")))
-        step = (gathered.join(sink_mass, "rid", "left")
-                .select("rid", "vid", "n", "sink", new_r.alias("r"), F.col("old")))
+                        F.lit(None).cast("double").alias("old")))
+        own = ranks.select("vid", F.lit(1.0).alias("c"), F.col("r").alias("old"))
+        step = own.unionByName(sent).groupBy("vid").agg(F.sum("c").alias("r"),
+                                                        F.max("old").alias("old"))
         moved = F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("moved")
         new, m = materialize(step, "ranks", [moved])
         discard(written)
-        written, ranks = new, new.select("rid", "vid", "n", "sink", "r")
+        written, ranks = new, new.select("vid", "r")
         if m["moved"] is None or m["moved"] <= tol:
             break
     else:
         raise RuntimeError(f"PageRank moved by {m['moved']:.2g} after {max_iter} steps; "
                            "allow more steps or a larger tolerance")
-    return (v.join(ranks.select("vid", "r"), "vid")
-            .select("root", "label", "id", F.col("r").alias("score")))
+    discard(weights)
+    scored = v.join(ranks.hint("merge"), "vid")
+    total = scored.groupBy("root").agg(F.sum("r").alias("total"))
+    return (scored.join(total, "root")
+            .select("root", "label", "id", (F.col("r") / F.col("total")).alias("score")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tablegraph.operators.graph_analysis import pagerank
 from tablegraph.plans import bundle_reports as br
 from tablegraph.plans import incident_checks as ic
 from tablegraph.plans import incident_graph as ig
@@ -69,3 +70,19 @@ def test_no_cartesian_products(spark, mid_dir):
     for job in jobs:
         p = plan(job(spark, mid_dir))
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
+
+
+def test_ranks_without_cycles_need_few_steps_and_no_broadcast(spark):
+    # Made up: 1 and 2 point to 3, which points to 4; 5 stands alone.
+    nodes = spark.createDataFrame([("r", "N", str(i)) for i in range(1, 6)],
+                                  "root string, label string, id string")
+    edges = spark.createDataFrame([("r", "N", a, "N", b) for a, b in ("13", "23", "34")],
+                                  "root string, source_label string, start_id string, "
+                                  "target_label string, end_id string")
+    ranks = pagerank(edges, nodes, max_iter=4)
+    share = {"1": 1.0, "2": 1.0, "3": 2.7, "4": 1 + 0.85 * 2.7, "5": 1.0}
+    got = {r.id: r.score for r in ranks.collect()}
+    assert set(got) == set(share)
+    for i, s in share.items():
+        assert abs(got[i] - s / sum(share.values())) < 1e-12
+    assert "SortMergeJoin" in plan(ranks)  # vertices and their values
