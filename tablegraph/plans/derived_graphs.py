@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.operators.model import edge_table, node_table
 from tablegraph.operators.ordering import with_next
-from tablegraph.session import fresh_dir, materialize
+from tablegraph.session import discard, fresh_dir, materialize
 from tablegraph.sinks.bundle import write_tables
 from tablegraph.sources.tables import read_table
 from tablegraph.spec import EdgeSpec, NodeSpec
 
 PART = NodeSpec("Part", "p_partkey", ("p_name", "p_brand", "p_type"))
 BOUGHT_WITH = EdgeSpec("Part", "part_a", "BOUGHT_WITH", "Part", "part_b", ("orders",))
+PAIRS = 1_000_000  # pairs of parts that one task makes, about
+GROUP = 1_000  # parts of one order that are paired in one piece, about
 
 USER = NodeSpec("User", "user_id")
 EVENT = NodeSpec("Event", "event_id", ("ts", "event_type", "value"))
@@ -23,19 +25,47 @@ NEXT = EdgeSpec("Event", "event_id", "NEXT", "Event", "next_event_id", ("user_id
 
 def co_purchases(lines: DataFrame) -> DataFrame:
     """Pairs of parts with the number of orders that hold both: ``part_a`` (the
-    smaller key), ``part_b``, ``orders``."""
-    held = (lines.where(F.col("l_partkey").isNotNull())
-            .select("l_orderkey", F.col("l_partkey").alias("part_a")).distinct())
-    other = held.withColumnRenamed("part_a", "part_b")
-    return (held.join(other, "l_orderkey").where(F.col("part_a") < F.col("part_b"))
-            .groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("orders")))
+    smaller key), ``part_b``, ``orders``; written once.
+
+    Pairs are counted before they are made, so that they can be dealt into tasks
+    of about ``PAIRS`` each. The parts of an order that holds very many are
+    split into groups, and each two groups are paired on their own.
+    """
+    held, _ = materialize(lines.where(F.col("l_partkey").isNotNull())
+                          .select("l_orderkey", F.col("l_partkey").alias("part")).distinct(),
+                          "order_parts")
+    n = F.col("n").cast("double")
+    seen = Observation()
+    sizes = (held.groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("n"))
+             .observe(seen, F.sum(n * (n + 1) / 2).alias("pairs")))
+    large, _ = materialize(
+        sizes.where(F.col("n") > GROUP)
+        .select("l_orderkey", F.ceil(F.col("n") / GROUP).cast("int").alias("groups")),
+        "large_orders")
+    tasks = 1 + int((seen.get["pairs"] or 0) // PAIRS)
+
+    grouped = (held.join(large, "l_orderkey", "left")
+               .withColumn("groups", F.coalesce("groups", F.lit(1))))
+    own = F.pmod(F.xxhash64("part"), F.col("groups")).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    cell = ["l_orderkey", "group_a", "group_b"]
+    a = grouped.select("l_orderkey", F.col("part").alias("part_a"), own.alias("group_a"),
+                       each.alias("group_b")).repartition(tasks, *cell)
+    b = grouped.select("l_orderkey", F.col("part").alias("part_b"), own.alias("group_b"),
+                       each.alias("group_a")).repartition(tasks, *cell)
+    pairs, _ = materialize(a.join(b.hint("merge"), cell).where(F.col("part_a") < F.col("part_b"))
+                           .groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("orders")),
+                           "part_pairs")
+    discard(held)
+    discard(large)
+    return pairs
 
 
 def co_purchase_graph_export(spark: SparkSession, tables_dir: str,
                              root: str | None = None) -> DataFrame:
     """Export parts and how often two are bought together; returns the edges."""
     root = root or fresh_dir(spark, "co_purchases")
-    pairs, _ = materialize(co_purchases(read_table(spark, tables_dir, "lineitem")), "part_pairs")
+    pairs = co_purchases(read_table(spark, tables_dir, "lineitem"))
     write_tables([(node_table(read_table(spark, tables_dir, "part"), PART), PART),
                   (edge_table(pairs, BOUGHT_WITH), BOUGHT_WITH)], root)
     return pairs

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tablegraph.functions.csv_text import BACKSLASH, RFC4180
 from tablegraph.operators.ordering import with_next
 from tablegraph.operators.versions import behind_watermark
+from tablegraph.plans import derived_graphs
 from tablegraph.plans.current_graph import current_graph_export
 from tablegraph.plans.incident_checks import merge_feed
 from tablegraph.plans.raw_tables import raw_table_export
@@ -134,3 +137,14 @@ def test_known_categories_are_not_logged_again(spark):
     log = spark.createDataFrame([("A", 5), ("B", 5)], "primary_type string, first_seen int")
     batch = spark.createDataFrame([("A", 5), ("B", 3), ("C", 9)], log.schema)
     assert sorted(map(tuple, new_case_types(batch, log).collect())) == [("B", 3), ("C", 9)]
+
+
+def test_parts_of_a_very_large_order_are_paired_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(derived_graphs, "GROUP", 7)
+    monkeypatch.setattr(derived_graphs, "PAIRS", 100)
+    orders = {1: range(60), 2: [3, 5, 59], 3: [4], 4: [5, 3]}
+    rows = [(o, p) for o, parts in orders.items() for p in parts] + [(1, 3), (4, None)]
+    lines = spark.createDataFrame(rows, "l_orderkey long, l_partkey long")
+    pairs = [tuple(r) for r in derived_graphs.co_purchases(lines).collect()]
+    want = Counter(p for parts in orders.values() for p in combinations(sorted(parts), 2))
+    assert sorted(pairs) == sorted((a, b, n) for (a, b), n in want.items())
