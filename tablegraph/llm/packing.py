@@ -16,11 +16,12 @@ and are joined to their places at the end.
 from __future__ import annotations
 
 import os
-import re
 from base64 import b64decode
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,11 @@ _CACHE = 200_000  # words whose ids a worker remembers
 # How byte-level vocabularies split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_MARK = "<|endoftext|>"  # a token of its own, whose id follows those of the ranks
-_UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
+_MARKS = punctuation.replace("'", "")  # an apostrophe can belong to the letters after it
+
+
+class _Uneven(Exception):
+    """A word holds white space, so its text must be encoded whole."""
 
 
 class WordIds(dict):
@@ -57,24 +62,35 @@ class WordIds(dict):
         self.encoding = tiktoken.Encoding(
             "words", pat_str=WORDS, special_tokens={END_MARK: len(pairs)},
             mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs})
-        self.marks = {m: self._encode(m) for m in ".,"}
+        self.marks = lru_cache(maxsize=1000)(self._encode_word)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
+    def _encode_word(self, word: str) -> bytes:
+        ids = self.encoding.encode_ordinary(word)
+        return pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in self.marks and word[-2:-1].isalpha():  # always a token of its own
-            return self[word[:-1]] + self.marks[word[-1]]
-        ids = self[word] = self._encode(word if word[0] == "\n" else " " + word)
+        if word[-1] in _MARKS:
+            stem = word.rstrip(_MARKS)
+            if stem[-1:].isalpha():  # the marks after a letter are encoded on their own
+                return self[stem] + self.marks(word[len(stem):])
+        if word.split() != [word.removeprefix("\n")]:
+            raise _Uneven
+        ids = self[word] = self._encode_word(word if word[0] == "\n" else " " + word)
         return ids
 
     def encode(self, text: str) -> bytes:
-        if not text or END_MARK in text or _UNEVEN.search(text):
-            return self._encode(text)
         if len(self) > _CACHE:
             self.clear()
         first, *rest = text.replace("\n", " \n").split(" ")
-        return self._encode(first) + b"".join(map(self.__getitem__, rest))
+        if first.split() != [first] or "" in rest or "\n" in rest or END_MARK in text:
+            return self._encode(text)
+        try:
+            return self._encode_word(first) + b"".join(map(self.__getitem__, rest))
+        except _Uneven:
+            return self._encode(text)
 
 
 @lru_cache(maxsize=1)

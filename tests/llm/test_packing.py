@@ -52,3 +52,12 @@ def test_crossover_keeps_every_piece_once():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs).count() == 0
+
+
+def test_words_are_remembered_without_their_marks():
+    words = packing.WordIds(packing.read_tokenizer())
+    odd = ["one two two!?\ntwo... two", "one two\t two", "one don't two's", "one\t two",
+           "a  b", "", "\n"]
+    for text in odd:
+        assert words.encode(text) == words._encode(text)
+    assert {"two", "\ntwo", "don't", "two's"} == set(words)
